@@ -1,16 +1,17 @@
 """Extraction of classification reports into the abundance and summary tables.
 
-One pass over the current report lines does everything:
-
-1. classify every line (fields, rank code, kind),
-2. scan each report in line order for the open lineage, the last summary line
-   and the stop line (:mod:`cladeworks.operators.scan`),
-3. route every line to what it feeds — a lineage sum, a summary row, the first
-   bad line of its report, or nothing — and aggregate all routes at once.
-
-The three outputs are filters of that one aggregate: the malformed reports, the
-folded lineage sums (abundance) and the classification summary, the last two
-without the malformed reports.
+The current report lines go through two aggregates:
+
+1. every line is classified (fields, rank code, kind);
+2. each report is scanned in line order for the open lineage, the last summary
+   line and the stop line (:mod:`cladeworks.operators.scan`), and every line is
+   routed to what it feeds — a lineage sum, a summary row or nothing — so that
+   one aggregation produces both the folded lineage sums and the summary;
+3. one cheap per-report aggregate, without any scan, finds the malformed reports
+   (:func:`report_faults`).
+
+Abundance and summary are filters of the routed aggregate without the malformed
+reports.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from cladeworks.sources.landed import current_report_lines
 
 ROUTE_TAXON = "taxon"
 ROUTE_SUMMARY = "summary"
-ROUTE_BAD = "bad"
 ROUTE_NONE = "none"
 
 ABUNDANCE_COLUMNS = ["sample_id", *S.RANKS, "reads"]
@@ -75,6 +75,46 @@ def bad_reason():
     )
 
 
+def report_faults(current: DataFrame) -> DataFrame:
+    """Per report: stop line, first summary line and first bad line with its reason.
+
+    No scan is needed. A line is only checked before the stop, so the first line
+    with a row-local fault (too few fields, non-integer count) counts when it lies
+    before the stop; an unranked line is bad when no summary line precedes it, so
+    only the first unranked line can be, and it is when it precedes both the first
+    summary line and the stop. One partial aggregate per report.
+    """
+    lines = classify_lines(current).where(~F.col("blank"))
+    local = (
+        F.when(F.col("n_fields") < 6, S.BAD_SHORT_LINE)
+        .when(F.col("clade_reads").isNull() | F.col("direct_reads").isNull(), S.BAD_COUNT)
+    )
+    kind = F.col("kind")
+    facts = lines.select("sample_id", "line_no", "kind", local.alias("local")).groupBy("sample_id").agg(
+        F.min(F.when(kind == S.KIND_STOP, F.col("line_no"))).alias("stop_line"),
+        F.min(F.when(kind == S.KIND_SUMMARY, F.col("line_no"))).alias("first_summary_line"),
+        F.min(F.when(F.col("local").isNotNull(), F.col("line_no"))).alias("first_local_bad"),
+        F.min_by("local", F.when(F.col("local").isNotNull(), F.col("line_no"))).alias("local_reason"),
+        F.min(F.when(kind == S.KIND_UNRANKED, F.col("line_no"))).alias("first_unranked"),
+    )
+
+    def before_stop(c: str):
+        return F.col(c).isNotNull() & (F.col("stop_line").isNull() | (F.col(c) < F.col("stop_line")))
+
+    local_bad = F.when(before_stop("first_local_bad"), F.col("first_local_bad"))
+    unranked_bad = F.when(
+        before_stop("first_unranked")
+        & (F.col("first_summary_line").isNull() | (F.col("first_unranked") < F.col("first_summary_line"))),
+        F.col("first_unranked"),
+    )
+    bad_line = F.least(local_bad, unranked_bad)
+    reason = F.when(bad_line.isNull(), F.lit(None).cast("string")).when(
+        local_bad.isNotNull() & (local_bad == bad_line), F.col("local_reason")
+    ).otherwise(F.lit(S.BAD_UNRANKED_FIRST))
+    return facts.select("sample_id", "stop_line", "first_summary_line",
+                        bad_line.alias("bad_line"), reason.alias("reason"))
+
+
 def scan_report_lines(current: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Every current report line with its scan state, its fault and its route.
 
@@ -83,9 +123,10 @@ def scan_report_lines(current: DataFrame, block_size: int = DEFAULT_BLOCK_LINES)
     scanned = scan_lineage(classify_lines(current), block_size=block_size)
     counted = ~F.col("blank") & F.col("stop_line").isNull()
     with_reason = scanned.select("*", counted.alias("counted"), F.when(counted, bad_reason()).alias("reason"))
+    # ``reason`` is kept per line for inspection; whole-report validity comes from
+    # :func:`report_faults`, which needs no scan.
     route = (
         F.when(~F.col("counted"), ROUTE_NONE)
-        .when(F.col("reason").isNotNull(), ROUTE_BAD)
         .when(F.col("kind").isin(S.KIND_MAIN, S.KIND_SUB), ROUTE_TAXON)
         .when(F.col("kind").isin(S.KIND_SUMMARY, S.KIND_UNRANKED), ROUTE_SUMMARY)
         .otherwise(ROUTE_NONE)
@@ -97,8 +138,8 @@ def route_lines(scanned: DataFrame) -> DataFrame:
     """Aggregate all routed lines at once.
 
     Group keys: ``sample_id, route``, the credited lineage (taxon lines) and the
-    summary line a line adds to (summary and unranked lines). Values: summed reads,
-    first line, and for bad lines the fault of the first one.
+    summary line a line adds to (summary and unranked lines). Values: summed reads
+    and first line; summary groups also carry the summary line's label and name.
     """
     taxon = F.col("route") == ROUTE_TAXON
     summary = F.col("route") == ROUTE_SUMMARY
@@ -113,7 +154,7 @@ def route_lines(scanned: DataFrame) -> DataFrame:
     return (
         scanned.select(
             "sample_id", "route", *keys, target.alias("summary_line"), value.alias("value"),
-            "line_no", "reason",
+            "line_no",
             F.when(is_summary_line, F.col("code")).alias("label"),
             F.when(is_summary_line, F.col("raw_name")).alias("summary_name"),
         )
@@ -121,7 +162,6 @@ def route_lines(scanned: DataFrame) -> DataFrame:
         .agg(
             F.sum("value").alias("reads"),
             F.min("line_no").alias("first_line"),
-            F.min_by("reason", "line_no").alias("reason"),
             F.max("label").alias("label"),
             F.max("summary_name").alias("summary_name"),
         )
@@ -130,17 +170,19 @@ def route_lines(scanned: DataFrame) -> DataFrame:
 
 @dataclass
 class Extraction:
-    """Outputs of one extraction, all derived from one routed aggregate."""
+    """Outputs of one extraction: a routed aggregate of the scanned lines and the
+    per-report faults."""
 
     routes: DataFrame
+    faults: DataFrame
 
     @property
     def malformed(self) -> DataFrame:
         """``file_name, sample_id, line_no, reason`` of each rejected report."""
-        return self.routes.where(F.col("route") == ROUTE_BAD).select(
+        return self.faults.where(F.col("bad_line").isNotNull()).select(
             F.concat("sample_id", F.lit(S.REPORT_SUFFIX)).alias("file_name"),
             "sample_id",
-            F.col("first_line").alias("line_no"),
+            F.col("bad_line").alias("line_no"),
             "reason",
         )
 
@@ -175,6 +217,11 @@ class Extraction:
         )
         return self._well_formed(rows)
 
+    def checkpointed(self) -> "Extraction":
+        """The same extraction with both aggregates materialised in the checkpoint
+        folder, so that several outputs do not rescan the lines."""
+        return Extraction(self.routes.checkpoint(eager=True), self.faults.checkpoint(eager=True))
+
     @property
     def samples(self) -> DataFrame:
         """``sample_id`` of every well-formed report, with or without taxa."""
@@ -184,7 +231,7 @@ class Extraction:
 def extract(lines: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> Extraction:
     """Extraction of the current delivery of every landed report file."""
     current = current_report_lines(lines)
-    return Extraction(route_lines(scan_report_lines(current, block_size=block_size)))
+    return Extraction(route_lines(scan_report_lines(current, block_size=block_size)), report_faults(current))
 
 
 def extract_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
@@ -198,8 +245,7 @@ def extract_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
     from cladeworks.session import checkpoint_root
 
     checkpoint_root(spark)
-    routes = extract(lines, block_size=block_size).routes.checkpoint(eager=True)
-    result = Extraction(routes)
+    result = extract(lines, block_size=block_size).checkpointed()
     out = out_dir.rstrip("/")
     result.abundance.write.mode("overwrite").parquet(f"{out}/abundance")
     result.summary.write.mode("overwrite").parquet(f"{out}/summary")
