@@ -75,18 +75,20 @@ def expand_ranks(df: DataFrame, levels: Sequence[str] = S.RANKS,
 
 
 def rank_rollup(abundance: DataFrame, levels: Sequence[str] = S.RANKS,
-                by: Sequence[str] = ("sample_id",), rank_mask: Column | None = None) -> DataFrame:
+                by: Sequence[str] = ("sample_id",), rank_mask: str | None = None) -> DataFrame:
     """``rank, Domain..Species, by..., reads, n_species`` for every requested rank.
 
     ``reads`` sums the rows of the prefix; ``n_species`` counts those whose
-    Species is not ``-`` (0 when none). ``-`` is an ordinary name.
+    Species is not ``-`` (0 when none). ``-`` is an ordinary name. ``rank_mask``
+    names an integer column of ranks each row's table has (see :func:`expand_ranks`).
     """
     rows = abundance.select(
         *by, *S.RANKS, "reads",
         F.coalesce(F.col("Species") != S.UNASSIGNED, F.lit(False)).alias("__is_species"),
+        *([F.col(rank_mask).alias("__mask")] if rank_mask else []),
     )
-    expanded = expand_ranks(rows, levels, rank_mask=rank_mask)
-    return expanded.groupBy("rank", *S.RANKS, *by).agg(
+    expanded = expand_ranks(rows, levels, rank_mask=F.col("__mask") if rank_mask else None)
+    return expanded.drop(*(["__mask"] if rank_mask else [])).groupBy("rank", *S.RANKS, *by).agg(
         F.sum("reads").cast("bigint").alias("reads"),
         F.count(F.when(F.col("__is_species"), 1)).cast("bigint").alias("n_species"),
     )

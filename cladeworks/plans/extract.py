@@ -139,7 +139,8 @@ def route_lines(scanned: DataFrame) -> DataFrame:
 
     Group keys: ``sample_id, route``, the credited lineage (taxon lines) and the
     summary line a line adds to (summary and unranked lines). Values: summed reads
-    and first line; summary groups also carry the summary line's label and name.
+    and first line, main lines per lineage; summary groups also carry the summary
+    line's label, name and clade reads and the unranked lines added to it.
     """
     taxon = F.col("route") == ROUTE_TAXON
     summary = F.col("route") == ROUTE_SUMMARY
@@ -154,7 +155,7 @@ def route_lines(scanned: DataFrame) -> DataFrame:
     return (
         scanned.select(
             "sample_id", "route", *keys, target.alias("summary_line"), value.alias("value"),
-            "line_no",
+            "line_no", "kind",
             F.when(is_summary_line, F.col("code")).alias("label"),
             F.when(is_summary_line, F.col("raw_name")).alias("summary_name"),
         )
@@ -164,6 +165,10 @@ def route_lines(scanned: DataFrame) -> DataFrame:
             F.min("line_no").alias("first_line"),
             F.max("label").alias("label"),
             F.max("summary_name").alias("summary_name"),
+            F.sum(F.when(F.col("label").isNotNull(), F.col("value"))).alias("clade_reads"),
+            F.count(F.when(F.col("kind") == S.KIND_MAIN, 1)).alias("n_main"),
+            F.count(F.when(F.col("kind") == S.KIND_UNRANKED, 1)).alias("n_unranked"),
+            F.sum(F.when(F.col("kind") == S.KIND_UNRANKED, F.col("value"))).alias("unranked_reads"),
         )
     )
 
@@ -222,6 +227,32 @@ class Extraction:
         folder, so that several outputs do not rescan the lines."""
         return Extraction(self.routes.checkpoint(eager=True), self.faults.checkpoint(eager=True))
 
+    @property
+    def summary_lines(self) -> DataFrame:
+        """Summary rows with the clade reads as written and what unranked lines add:
+        ``sample_id, line_no, Label, Name, clade_reads, n_unranked, unranked_reads``."""
+        rows = self.routes.where(
+            (F.col("route") == ROUTE_SUMMARY) & F.col("label").isNotNull()
+        ).select(
+            "sample_id",
+            F.col("summary_line").alias("line_no"),
+            F.col("label").alias("Label"),
+            F.col("summary_name").alias("Name"),
+            F.col("clade_reads").cast("bigint").alias("clade_reads"),
+            F.col("n_unranked").cast("bigint").alias("n_unranked"),
+            F.coalesce(F.col("unranked_reads"), F.lit(0)).cast("bigint").alias("unranked_reads"),
+        )
+        return self._well_formed(rows)
+
+    @property
+    def lineage_lines(self) -> DataFrame:
+        """Folded lineages with ``n_main``, the number of main lines producing them."""
+        rows = self.routes.where(F.col("route") == ROUTE_TAXON).select(
+            "sample_id", *S.RANKS, F.col("reads").cast("bigint").alias("reads"),
+            F.col("n_main").cast("bigint").alias("n_main"),
+        )
+        return self._well_formed(rows)
+
     @property
     def samples(self) -> DataFrame:
         """``sample_id`` of every well-formed report, with or without taxa."""
