@@ -299,3 +299,80 @@ SELECT "Label", "Name",
        map_from_entries(list(struct_pack(k := sample_id, v := reads) ORDER BY sample_id)) AS reads_by_sample
 FROM per_sample GROUP BY ALL
 """
+
+
+def study_rank_tables(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
+    """Rank bundles computed separately for each study, as if each study's reports
+    were their own folder; written as one bundle per study."""
+    from cladeworks.jobs.cohort import _sheet, _with_study
+
+    ab = _with_study(_abundance(spark, folder), _sheet(spark, folder))
+    keys = ("study", "sample_id")
+    rolled = R.with_pct(R.rank_rollup(ab, S.RANKS, by=keys), R.sample_totals(ab, keys), keys).drop("pct")
+    rolled = rolled.checkpoint(eager=True)
+    none_long, none_flag = F.lit(None).cast("bigint"), F.lit(None).cast("boolean")
+    reads = rolled.select(
+        "study", F.lit(S.FAMILY_READS).alias("family"), "rank", *S.RANKS, "sample_id", "reads",
+        R.pct_of().alias("pct"), none_long.alias("n_species"), none_flag.alias("is_other"))
+    species = R.species_family(rolled, keys).select(
+        "study", F.lit(S.FAMILY_SPECIES).alias("family"), "rank", *S.RANKS, "sample_id",
+        none_long.alias("reads"), F.lit(None).cast("double").alias("pct"), "n_species",
+        none_flag.alias("is_other"))
+    cut = R.cutoff_rows(rolled, cutoff, by=keys, by_taxon=["study"]).select(
+        "study", F.lit(S.FAMILY_CUTOFF).alias("family"), "rank", *S.RANKS, "sample_id", "reads", "pct",
+        none_long.alias("n_species"), "is_other")
+    bundle = reads.union(species).union(cut)
+    out = f"{new_run_dir(spark, 'study_rank_tables')}/bundles"
+    # Column names resolve case-insensitively, so the family column is renamed
+    # for storage and restored by position on reading.
+    stored = bundle.toDF("study", "table_family", "rank", *S.RANKS, "sample_id", "reads", "pct",
+                         "n_species", "is_other")
+    stored.write.mode("overwrite").partitionBy("study", "table_family", "rank").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select("study", "table_family", "rank", *S.RANKS, "sample_id", "reads", "pct",
+                       "n_species", "is_other").toDF(*bundle.columns)
+
+
+def abundance_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cohort abundance matrix as text, read it back as a landed table and
+    return the long rows read, which equal the extracted abundance."""
+    from cladeworks.sources.files import read_text_table
+    from cladeworks.sources.matrix import read_abundance_tables
+
+    ex = extraction(spark, folder).checkpointed()
+    path = f"{new_run_dir(spark, 'abundance_round_trip')}/cohort_reads.txt"
+    X.write_text_table(X.abundance_matrix_lines(ex), path)
+    text = read_text_table(spark, path).select(
+        F.lit("cohort_reads.txt").alias("file_name"), "line_no", "line"
+    )
+    return read_abundance_tables(text).select("sample_id", *S.RANKS, "reads")
+
+
+STUDY_RANK_TABLES_SQL = PROFILE_CTES + f"""
+, rr AS (SELECT r.*, s.study FROM rank_reads r LEFT JOIN sample_sheet s ON r.sample_id = s.sample_id),
+sflags AS (
+  SELECT study, rank, {RANK_COLS}, max(reads) >= {S.DEFAULT_CUTOFF} AS keep
+  FROM rr WHERE rank <> 'Domain' GROUP BY ALL
+),
+smarked AS (
+  SELECT r.*, f.keep FROM rr r JOIN sflags f ON r.study IS NOT DISTINCT FROM f.study AND r.rank = f.rank
+    AND {' AND '.join(f'r."{c}" IS NOT DISTINCT FROM f."{c}"' for c in S.RANKS)}
+),
+spooled AS (
+  SELECT study, rank, {', '.join(f"CASE WHEN rank = '{c}' THEN 'Other' ELSE \"{c}\" END AS \"{c}\"" for c in S.RANKS)},
+         sample_id, total, CAST(sum(reads) AS BIGINT) AS reads
+  FROM smarked WHERE NOT keep GROUP BY ALL
+)
+SELECT study, 'reads' AS family, rank, {RANK_COLS}, sample_id, reads, pct,
+       CAST(NULL AS BIGINT) AS n_species, CAST(NULL AS BOOLEAN) AS is_other FROM rr
+UNION ALL
+SELECT s.study, 'species', r.rank, {', '.join(f'r."{c}"' for c in S.RANKS)}, r.sample_id, CAST(NULL AS BIGINT),
+       CAST(NULL AS DOUBLE), r.n_species, CAST(NULL AS BOOLEAN)
+FROM rank_rollup r LEFT JOIN sample_sheet s ON r.sample_id = s.sample_id WHERE r.n_species >= 1
+UNION ALL
+SELECT study, 'cutoff', rank, {RANK_COLS}, sample_id, reads, pct, CAST(NULL AS BIGINT), false FROM smarked WHERE keep
+UNION ALL
+SELECT study, 'cutoff', rank, {RANK_COLS}, sample_id, reads,
+       CASE WHEN total = 0 THEN 0.0 ELSE CAST(reads AS DOUBLE) / total * 100 END, CAST(NULL AS BIGINT), true
+FROM spooled
+"""
