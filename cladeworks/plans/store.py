@@ -43,6 +43,9 @@ class KeyedStore:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
+    def read_as(self, columns: list[str]) -> DataFrame:
+        return self.read().select(*columns)
+
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table (replacing any earlier table)."""
         (rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
@@ -64,6 +67,7 @@ class KeyedStore:
         kept = (
             current.join(buckets, BUCKET, "left_semi")
             .join(touched.select(self.key), self.key, "left_anti")
+            .select(*current.columns)
         )
         fresh = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
         merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
