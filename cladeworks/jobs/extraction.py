@@ -92,7 +92,7 @@ def truncate_reports(spark: SparkSession, folder: str) -> DataFrame:
 def _well_formed_scan(spark: SparkSession, folder: str) -> tuple[DataFrame, E.Extraction]:
     current = L.current_report_lines(_lines(spark, folder))
     scanned = E.scan_report_lines(current)
-    ex = E.Extraction(E.route_lines(scanned), E.report_faults(current))
+    ex = E.Extraction(E.route_lines(scanned))
     good = scanned.where(F.col("counted")).join(ex.malformed.select("sample_id"), "sample_id", "left_anti")
     return good, ex
 

@@ -24,7 +24,24 @@ from pyspark.sql import functions as F
 # that a block sorts comfortably inside one task.
 DEFAULT_BLOCK_LINES = 1 << 20
 
-_BLOCK = "__block"
+# Block number column added by the scan (kept by steps that run between
+# :func:`distribute_blocks` and :func:`running_latest`).
+BLOCK_COLUMN = "__block"
+_BLOCK = BLOCK_COLUMN
+
+
+def distribute_blocks(df: DataFrame, by: list[str], order: str,
+                      block_size: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Hash-distribute rows by ``by`` and block of ``order`` ahead of the scan.
+
+    The scan's windows and block aggregate all need this distribution, so doing
+    it first costs no extra shuffle: it moves the raw rows (narrower than their
+    parsed form) once, and the per-row parsing that follows runs in parallel on
+    the receiving side instead of in the tasks that read the files.
+    """
+    staged = df if _BLOCK in df.columns else df.withColumn(
+        _BLOCK, F.floor(F.col(order) / F.lit(block_size)))
+    return staged.repartition(*[F.col(c) for c in by], F.col(_BLOCK))
 
 
 def running_latest(
@@ -39,7 +56,8 @@ def running_latest(
     value of ``expr`` on the latest row at or before this one (within ``by``, by
     ``order``) where it is not NULL.
 
-    ``order`` must be an integer column. With ``drop_copies``, rows that repeat the
+    ``order`` must be an integer column. Rows already carrying a block column from
+    :func:`distribute_blocks` keep it. With ``drop_copies``, rows that repeat the
     previous row's ``order`` value within ``by`` are treated as stored copies and
     dropped (their events are identical, so the running values are unaffected).
     """
@@ -47,10 +65,11 @@ def running_latest(
         raise ValueError("block_size must be positive")
     names = list(events)
     ev = {n: f"__ev_{n}" for n in names}
-    base_cols = df.columns
+    base_cols = [c for c in df.columns if c != _BLOCK]
+    block = F.col(_BLOCK) if _BLOCK in df.columns else F.floor(F.col(order) / F.lit(block_size))
     staged = df.select(
-        "*",
-        F.floor(F.col(order) / F.lit(block_size)).alias(_BLOCK),
+        *base_cols,
+        block.alias(_BLOCK),
         *[expr.alias(ev[n]) for n, expr in events.items()],
     )
 

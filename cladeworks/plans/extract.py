@@ -1,17 +1,18 @@
 """Extraction of classification reports into the abundance and summary tables.
 
-The current report lines go through two aggregates:
+The current report lines go through one scan and one aggregate:
 
 1. every line is classified (fields, rank code, kind);
 2. each report is scanned in line order for the open lineage, the last summary
    line and the stop line (:mod:`cladeworks.operators.scan`), and every line is
    routed to what it feeds — a lineage sum, a summary row or nothing — so that
    one aggregation produces both the folded lineage sums and the summary;
-3. one cheap per-report aggregate, without any scan, finds the malformed reports
-   (:func:`report_faults`).
+3. the first faulty line of each report lands in that report's fault group of
+   the same aggregate.
 
-Abundance and summary are filters of the routed aggregate without the malformed
-reports.
+Abundance, summary and the malformed list are filters of that one aggregate, so
+the lines are read and shuffled once per extraction. (:func:`report_faults` gives
+the malformed reports without a scan, for callers that need nothing else.)
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from cladeworks import schema as S
 from cladeworks.functions import digits_to_long, is_blank
 from cladeworks.operators.lineage import key_lineage, scan_lineage
 from cladeworks.operators.parse import ladder_position, line_kind, normalized_code
-from cladeworks.operators.scan import DEFAULT_BLOCK_LINES
+from cladeworks.operators.scan import BLOCK_COLUMN, DEFAULT_BLOCK_LINES, distribute_blocks
 from cladeworks.sources.landed import current_report_lines
 
 ROUTE_TAXON = "taxon"
 ROUTE_SUMMARY = "summary"
 ROUTE_NONE = "none"
+ROUTE_FAULT = "fault"
 
 ABUNDANCE_COLUMNS = ["sample_id", *S.RANKS, "reads"]
 SUMMARY_COLUMNS = ["sample_id", "line_no", "Label", "Name", "reads"]
@@ -46,9 +48,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
     blank = is_blank("line")
     code = F.when(~blank, normalized_code(F.get(fields, 3)))
+    passed = [c for c in ("sample_id", "line_no", BLOCK_COLUMN) if c in lines.columns]
     return lines.select(
-        "sample_id",
-        "line_no",
+        *passed,
         blank.alias("blank"),
         F.size(fields).cast("int").alias("n_fields"),
         digits_to_long(F.get(fields, 1)).alias("clade_reads"),
@@ -120,13 +122,15 @@ def scan_report_lines(current: DataFrame, block_size: int = DEFAULT_BLOCK_LINES)
 
     ``counted`` is false for blank lines and for the stop line and all later lines.
     """
-    scanned = scan_lineage(classify_lines(current), block_size=block_size)
+    spread = distribute_blocks(current, ["sample_id"], "line_no", block_size=block_size)
+    scanned = scan_lineage(classify_lines(spread), block_size=block_size)
     counted = ~F.col("blank") & F.col("stop_line").isNull()
     with_reason = scanned.select("*", counted.alias("counted"), F.when(counted, bad_reason()).alias("reason"))
-    # ``reason`` is kept per line for inspection; whole-report validity comes from
-    # :func:`report_faults`, which needs no scan.
+    # A faulty line makes its whole report malformed, so nothing it would feed is
+    # kept; routing it to its report's fault group instead costs nothing.
     route = (
         F.when(~F.col("counted"), ROUTE_NONE)
+        .when(F.col("reason").isNotNull(), ROUTE_FAULT)
         .when(F.col("kind").isin(S.KIND_MAIN, S.KIND_SUB), ROUTE_TAXON)
         .when(F.col("kind").isin(S.KIND_SUMMARY, S.KIND_UNRANKED), ROUTE_SUMMARY)
         .otherwise(ROUTE_NONE)
@@ -155,7 +159,7 @@ def route_lines(scanned: DataFrame) -> DataFrame:
     return (
         scanned.select(
             "sample_id", "route", *keys, target.alias("summary_line"), value.alias("value"),
-            "line_no", "kind",
+            "line_no", "kind", F.when(F.col("route") == ROUTE_FAULT, F.col("reason")).alias("reason"),
             F.when(is_summary_line, F.col("code")).alias("label"),
             F.when(is_summary_line, F.col("raw_name")).alias("summary_name"),
         )
@@ -169,22 +173,28 @@ def route_lines(scanned: DataFrame) -> DataFrame:
             F.count(F.when(F.col("kind") == S.KIND_MAIN, 1)).alias("n_main"),
             F.count(F.when(F.col("kind") == S.KIND_UNRANKED, 1)).alias("n_unranked"),
             F.sum(F.when(F.col("kind") == S.KIND_UNRANKED, F.col("value"))).alias("unranked_reads"),
+            F.min_by("reason", "line_no").alias("reason"),
         )
     )
 
 
 @dataclass
 class Extraction:
-    """Outputs of one extraction: a routed aggregate of the scanned lines and the
-    per-report faults."""
+    """Output of one extraction: the routed aggregate of the scanned lines, from
+    which every table is a filter."""
 
     routes: DataFrame
-    faults: DataFrame
+
+    @property
+    def faults(self) -> DataFrame:
+        """``sample_id, bad_line, reason``: first faulty line of each malformed report."""
+        return self.routes.where(F.col("route") == ROUTE_FAULT).select(
+            "sample_id", F.col("first_line").alias("bad_line"), "reason")
 
     @property
     def malformed(self) -> DataFrame:
         """``file_name, sample_id, line_no, reason`` of each rejected report."""
-        return self.faults.where(F.col("bad_line").isNotNull()).select(
+        return self.faults.select(
             F.concat("sample_id", F.lit(S.REPORT_SUFFIX)).alias("file_name"),
             "sample_id",
             F.col("bad_line").alias("line_no"),
@@ -223,9 +233,9 @@ class Extraction:
         return self._well_formed(rows)
 
     def checkpointed(self) -> "Extraction":
-        """The same extraction with both aggregates materialised in the checkpoint
-        folder, so that several outputs do not rescan the lines."""
-        return Extraction(self.routes.checkpoint(eager=True), self.faults.checkpoint(eager=True))
+        """The same extraction with the routed aggregate materialised in the
+        checkpoint folder, so that several outputs do not rescan the lines."""
+        return Extraction(self.routes.checkpoint(eager=True))
 
     @property
     def summary_lines(self) -> DataFrame:
@@ -262,7 +272,7 @@ class Extraction:
 def extract(lines: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> Extraction:
     """Extraction of the current delivery of every landed report file."""
     current = current_report_lines(lines)
-    return Extraction(route_lines(scan_report_lines(current, block_size=block_size)), report_faults(current))
+    return Extraction(route_lines(scan_report_lines(current, block_size=block_size)))
 
 
 def extract_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
