@@ -41,7 +41,15 @@ def with_pct(df: DataFrame, totals: DataFrame, by: Sequence[str] = ("sample_id",
     once their measured size is small and otherwise splits a hot sample's
     partition, so no sample is funnelled through one task.
     """
-    return df.join(totals, list(by), "left").withColumn("pct", pct_of())
+    keys = list(by)
+    t = totals.select(*[F.col(k).alias(f"__t_{k}") for k in keys], "total")
+    # Null-safe: a NULL key (such as a sample without a study) is its own group.
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(t[f"__t_{k}"])
+        cond = c if cond is None else cond & c
+    joined = df.join(t, cond, "left").drop(*[f"__t_{k}" for k in keys])
+    return joined.withColumn("pct", pct_of())
 
 
 def relative_abundance(abundance: DataFrame) -> DataFrame:
