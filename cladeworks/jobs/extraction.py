@@ -212,3 +212,60 @@ SELECT file_name,
        CAST(arg_max(n_lines, landed_at) AS BIGINT) AS n_lines
 FROM per_delivery GROUP BY file_name
 """
+
+
+def _lineage_pairs(spark: SparkSession, folder: str, block_size: int = E.DEFAULT_BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
+    """Main and sub lines of well-formed reports before the stop, each with its key
+    lineage by line order (``Domain``..``Species``) and by indentation
+    (``indent_Domain``..), plus the well-formed sample ids."""
+    from cladeworks.operators.indent import indent_lineage
+    from cladeworks.operators.lineage import key_lineage
+
+    current = L.current_report_lines(_lines(spark, folder))
+    bad = E.report_faults(current).where(F.col("bad_line").isNotNull()).select("sample_id")
+    taking = E.scan_report_lines(current, block_size=block_size).where(F.col("counted")).join(
+        bad, "sample_id", "left_anti")
+    by_indent = indent_lineage(taking, block_size=block_size)
+    taxa = taking.where(F.col("kind").isin(S.KIND_MAIN, S.KIND_SUB)).select(
+        "sample_id", "line_no", "rank_idx", F.col("direct_reads").cast("bigint").alias("direct_reads"),
+        *key_lineage("rank_idx"))
+    idx = F.col("rank_idx")
+    paired = taxa.join(by_indent, ["sample_id", "line_no"]).select(
+        "sample_id", "line_no", "direct_reads", *S.RANKS,
+        *[F.when(idx >= k, F.col(f"indent_{r}")).otherwise(F.lit(S.UNASSIGNED)).alias(f"indent_{r}")
+          for k, r in enumerate(S.RANKS)],
+    )
+    samples = current.select("sample_id").distinct().join(bad, "sample_id", "left_anti")
+    return paired, samples
+
+
+def lineage_by_indent(spark: SparkSession, folder: str) -> DataFrame:
+    """Abundance table with ancestors taken from name indentation.
+
+    The same lines, stop and quarantine as :func:`extract_reports`, but each line's
+    higher ranks come from the nearest enclosing main line by indentation, so a
+    taxon that skips a rank no longer inherits that slot from an unrelated earlier
+    branch. The per-sample read totals equal those of the line-order table.
+    """
+    paired, _ = _lineage_pairs(spark, folder)
+    return paired.groupBy("sample_id", *[F.col(f"indent_{r}").alias(r) for r in S.RANKS]).agg(
+        F.sum("direct_reads").cast("bigint").alias("reads")
+    ).where(F.col("reads") > 0)
+
+
+def stale_ancestor_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per well-formed sample: its main and sub lines, how many get a different key
+    lineage from line order than from indentation, and their direct reads."""
+    paired, samples = _lineage_pairs(spark, folder)
+    differ = None
+    for r in S.RANKS:
+        c = F.col(r) != F.col(f"indent_{r}")
+        differ = c if differ is None else differ | c
+    per = paired.select("sample_id", "direct_reads", differ.alias("differ")).groupBy("sample_id").agg(
+        F.count("*").cast("bigint").alias("n_lines"),
+        F.count(F.when(F.col("differ"), 1)).cast("bigint").alias("n_differ"),
+        F.sum(F.when(F.col("differ"), F.col("direct_reads")).otherwise(F.lit(0))).cast("bigint").alias("reads_differ"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return samples.join(per, "sample_id", "left").select(
+        "sample_id", *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_lines", "n_differ", "reads_differ")])
