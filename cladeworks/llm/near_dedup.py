@@ -145,7 +145,10 @@ def _link_cells(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 def _meeting_texts(texts: DataFrame) -> DataFrame:
     """Texts that share a subtree with another text, once for each block pair they are compared in."""
     places = texts.select("text_key", "copies", "paths", F.posexplode("paths").alias("tree", "path"))
-    crowded = places.groupBy("tree", "path").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    crowded = places.groupBy("tree", "path").agg(
+        F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("text_key")).alias("members")).where("texts > 1")
+    # The same texts often meet in several trees; they are compared in the first.
+    crowded = crowded.groupBy("texts", "members").agg(F.min(F.struct("tree", "path")).alias("at")).select("at.*", "texts")
     blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
     met = (places.join(crowded, ["tree", "path"])
            .withColumn("blocks", blocks)
