@@ -37,14 +37,23 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class ContextTree:
-    """Counts of byte grams of ``order + 1`` bytes and of all their shorter endings."""
+    """Counts of byte grams of ``order + 1`` bytes and of all their shorter endings.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    A tree can hold a part of all grams, if it holds all that share the last two context
+    bytes. ``pairs`` then gives the grams of two bytes, and their counts, over all parts.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int,
+                 pairs: tuple[np.ndarray, np.ndarray] | None = None):
+        if not len(grams):
+            # Keeps every table filled; the byte 0xFF occurs in no UTF-8 text.
+            grams, counts = np.array([(1 << 8 * (order + 1)) - 1], np.uint64), np.ones(1)
         self.order = order
         self.grams, self.counts, self.contexts, self.totals, self.kinds = [], [], [], [], []
         self.left_totals, self.left_kinds = [], []
         for size in range(order + 1):
-            codes, sums = _summed(grams & np.uint64((1 << 8 * (size + 1)) - 1), counts)
+            source, weights = pairs if pairs and size < 2 else (grams, counts)
+            codes, sums = _summed(source & np.uint64((1 << 8 * (size + 1)) - 1), weights)
             contexts, owner = np.unique(codes >> BYTE, return_inverse=True)
             kinds = np.bincount(owner, minlength=len(contexts))
             self.grams.append(codes)
