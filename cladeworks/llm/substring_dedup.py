@@ -1,7 +1,7 @@
 """Repeated passages: removal of word sequences that occur earlier in the corpus.
 
 The passages form a de Bruijn graph whose edges are windows of twenty words. Edges are
-grouped into short paths that share their smallest eight-word gram, so equal stretches of
+grouped into short paths that share their smallest six-word gram, so equal stretches of
 text are cut into equal paths wherever they occur. A path whose every occurrence reads the
 same has no branch: it is settled as a whole by its first occurrence. Only where paths
 branch, at the ends of copied passages and around edits, are single edges compared, on the
@@ -21,7 +21,7 @@ from cladeworks.llm.frames import load, saved
 from cladeworks.llm.words import Words, owners, sequence_hashes, split_words, text_slices
 
 WINDOW_WORDS = 20
-GRAM_WORDS = 8
+GRAM_WORDS = 6
 
 
 def _windows(words: Words) -> np.ndarray:
@@ -60,6 +60,8 @@ def _branch_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in text_slices(batches):
         words = split_words(batch.column("text"))
         spans = batch.column("spans")
+        if not len(spans.flatten()):
+            continue
         doc = np.repeat(np.arange(batch.num_rows), np.diff(spans.offsets.to_numpy()))
         parts = spans.flatten()
         start, count = parts.field("start").to_numpy(), parts.field("edges").to_numpy()
@@ -92,10 +94,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
 
-def _later(rows: DataFrame, key: str, extra: list[Column]) -> DataFrame:
-    """The keys that occur more than once, with their first place."""
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start")).alias("first"),
-                                 *extra).where("times > 1").drop("times")
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once."""
+    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key)
+
+
+def _first_places(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    return rows.groupBy(key).agg(F.min(F.struct("doc_id", "start")).alias("first"), *more)
 
 
 def _with_spans(source: DataFrame, spans: DataFrame) -> DataFrame:
@@ -121,12 +126,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                          content.alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
     paths = source.mapInArrow(_paths, f"anchor bigint, path bigint, doc_id {id_type}, tag int, start int, edges int")
-    met = _later(paths, "anchor", [(F.min("path") != F.max("path")).alias("branches")])
-    repeated = saved(paths.join(met, "anchor").where(F.col("branches") | (F.struct("doc_id", "start") != F.col("first")))
-                     .select("doc_id", "tag", "start", "edges", "branches"))
-    branches = _with_spans(source, repeated.where("branches")).where("spans is not null")
+    shared = saved(_repeated(paths, "anchor"))
+    met = _first_places(shared, "anchor", (F.min("path") != F.max("path")).alias("branches"))
+    repeated = shared.join(met, "anchor").where(F.col("branches") | (F.struct("doc_id", "start") != F.col("first")))
+    branches = _with_spans(source, repeated.where("branches"))
     edges = branches.mapInArrow(_branch_edges, f"edge bigint, doc_id {id_type}, tag int, start int")
-    later = edges.join(_later(edges, "edge", []), "edge").where(F.struct("doc_id", "start") != F.col("first"))
+    later = edges.join(_first_places(edges, "edge"), "edge").where(F.struct("doc_id", "start") != F.col("first"))
     cuts = repeated.where("not branches").select("doc_id", "tag", "start", "edges").union(
         later.select("doc_id", "tag", "start", F.lit(1)))
     cut = _with_spans(source, cuts).mapInArrow(_cut, f"doc_id {id_type}, text string, n_words bigint, n_removed bigint")
