@@ -27,24 +27,26 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
-def sample_passages(docs: DataFrame, label: str, per_label: int, length: int, seed: int = 7) -> DataFrame:
-    """About ``per_label`` documents of each label, each as one passage of up to ``length`` characters.
+def pick_by_label(rows: DataFrame, label: str, per_label: int, seed: int = 7) -> DataFrame:
+    """About ``per_label`` rows of each label, and never more than twice as many in all.
 
-    ``docs`` has the columns ``doc_id``, ``text`` and ``label``. Documents and the
-    positions of their passages are picked by hash, so a rerun picks the same ones.
-    However large the table, the sample stays below twice ``per_label * length``
-    characters for each label.
+    Rows are picked by a hash of ``doc_id``, so a rerun picks the same ones. Rows without a
+    label are left out.
     """
-    docs = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = {row[0]: row[1] for row in docs.groupBy(label).count().collect()}
+    rows = rows.where(F.col(label).isNotNull())
+    counts = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}
     if not counts:
-        return docs
+        return rows
     shares = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_label / n))])
     pick = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) / 1_000_003
-    start = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - length, F.lit(0)) + 1) + 1
-    return (docs.where(pick < shares[F.col(label)])
-            .withColumn("text", F.col("text").substr(start.cast("int"), F.lit(length)))
-            .limit(2 * per_label * len(counts)))
+    return rows.where(pick < shares[F.col(label)]).limit(2 * per_label * len(counts))
+
+
+def passage(text: str, length: int, seed: int = 8) -> Column:
+    """Up to ``length`` characters of a text, from a place picked by a hash of ``doc_id``."""
+    last = F.greatest(F.length(text) - length, F.lit(0))
+    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), last + 1) + 1
+    return F.col(text).substr(start.cast("int"), F.lit(length))
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

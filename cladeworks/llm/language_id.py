@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladeworks.llm.context_tree import ContextTree, byte_grams
-from cladeworks.llm.frames import fold_of, load, sample_passages
+from cladeworks.llm.frames import fold_of, load, passage, pick_by_label
 from cladeworks.llm.words import text_bytes, text_slices
 
 ORDER = 3
@@ -35,7 +35,8 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
                        F.col(f"`{lang}`").cast("string").alias("lang"))
-    sample = sample_passages(rows, "lang", passages, PASSAGE_CHARS).select("lang", "text").toPandas()
+    sample = pick_by_label(rows.where("text is not null"), "lang", passages)
+    sample = sample.select("lang", passage("text", PASSAGE_CHARS).alias("text")).toPandas()
     trees = {}
     for name, texts in sample.groupby("lang")["text"]:
         data, offsets = text_bytes(pa.array(texts, pa.string()))

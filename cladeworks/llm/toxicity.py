@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cladeworks.llm.frames import fold_of, load, sample_passages
+from cladeworks.llm.frames import fold_of, load, passage, pick_by_label
 from cladeworks.llm.words import owners, split_words, text_slices
 
 PASSAGES_PER_LABEL = 2500
@@ -81,15 +81,17 @@ def _count_marks(texts: pa.Array, distance: _Distance) -> np.ndarray:
     return np.bincount(pairs[:, 0], minlength=len(texts))
 
 
-def fit_toxicity(docs: DataFrame, passages: int = PASSAGES_PER_LABEL) -> ToxicityModel | None:
-    """A model from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, passages: int = PASSAGES_PER_LABEL) -> ToxicityModel | None:
+    """A model from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic`` 0 or 1).
 
     Reads about ``passages`` passages of ``PASSAGE_CHARS`` characters per label at most.
     Without toxic or without ordinary texts there is nothing to learn and no model.
     """
-    labelled = docs.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    sample = sample_passages(labelled, "toxic", passages, PASSAGE_CHARS).toPandas()
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    # The picked labels are at most four times ``passages`` identifiers.
+    picked = docs.where("text is not null").join(F.broadcast(pick_by_label(labels, "toxic", passages)), "doc_id")
+    sample = picked.select("doc_id", "toxic", passage("text", PASSAGE_CHARS).alias("text")).toPandas()
     sample = sample.sort_values("doc_id").drop_duplicates("text")
     if sample["toxic"].nunique() < 2:
         return None
@@ -144,7 +146,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents")
     held_out = fold_of(F.col("doc_id"), HELD_OUT_FOLDS) == HELD_OUT_FOLD
     labels = load(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs.select("doc_id", "text"), labels)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "marked_words")
