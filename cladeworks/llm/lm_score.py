@@ -27,8 +27,7 @@ from cladeworks.llm.frames import fold_of, load, saved
 from cladeworks.llm.words import owners, split_words, text_bytes, text_slices
 
 ORDER = 5
-GROUP_BYTES = 24 << 20
-GROUP_WORDS = 250_000
+GROUP_BYTES = 16 << 20
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
 # The end of a text, as a word that no text can contain.
@@ -47,9 +46,8 @@ def _count_words(batches: Iterator[pa.RecordBatch], kinds: int) -> Iterator[pa.R
         data = words.data.tobytes()
         texts = [data[a:b].lower() for a, b in zip(words.begin[first].tolist(), words.end[first].tolist())]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(keys, np.uint64(END_KEY)).astype(np.int64)),
-             pa.array([*texts, END_WORD.encode()], pa.binary()), *[pa.array(n) for n in counts.T]],
-            ["word_key", "word", *_count_names(kinds)])
+            [pa.array([*texts, END_WORD.encode()], pa.binary()), *[pa.array(n) for n in counts.T]],
+            ["word", *_count_names(kinds)])
 
 
 def _count_names(kinds: int) -> list[str]:
@@ -100,7 +98,12 @@ def _fetch(keys: np.ndarray, table: pa.Table, key: str, *values: str) -> list[np
 def _code_words(words: pa.Table, grams: pa.Table) -> pa.Table:
     spelled, offsets = _spelling(words.column("word").combine_chunks())
     codes, = _fetch(spelled.astype(np.int64), grams, "gram", "code")
-    return words.drop_columns(["word", "slot", "n"]).append_column("code", pa.array(np.add.reduceat(codes, offsets[:-1])))
+    hashed = split_words(words.column("word").combine_chunks().cast(pa.string()))
+    keys = np.full(words.num_rows, END_KEY, np.int64)
+    keys[owners(hashed.first)] = hashed.hashes.astype(np.int64)
+    codes = np.add.reduceat(codes, offsets[:-1]).astype(np.float32)
+    return words.drop_columns(["word", "slot", "n"]).add_column(0, "word_key", pa.array(keys)).append_column(
+        "code", pa.array(codes))
 
 
 def _group_words(docs: pa.Table) -> pa.Table:
@@ -127,6 +130,7 @@ def _score_group(docs: pa.Table, words: pa.Table, sizes: list[tuple[int, int]])
         doc = np.append(owners(split.first), np.arange(size))
         keys = np.append(split.hashes.astype(np.int64), np.full(size, END_KEY))
         spelling, *counts = _fetch(keys, words, "word_key", "code", *names)
+        spelling = spelling.astype(float)
         n, tokens = sum(counts), np.bincount(doc, minlength=size)
         scores = np.stack([
             np.bincount(doc, _log10_words(own, spelling, *part), size) + np.log10(max(part[0], 1) / max(all_tokens, 1))
@@ -165,13 +169,13 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     source = source.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), groups))
 
     words = saved(source.select("text", "kind")
-                  .mapInArrow(lambda batches: _count_words(batches, len(names)), "word_key bigint, word binary" + count_types)
-                  .groupBy("word_key", "word").agg(*[F.sum(n).alias(n) for n in counts]))
+                  .mapInArrow(lambda batches: _count_words(batches, len(names)), "word binary" + count_types)
+                  .groupBy("word").agg(*[F.sum(n).alias(n) for n in counts]))
     words = words.withColumn("n", sum((F.col(n) for n in counts), F.lit(0).cast("bigint")))
-    kinds, *sizes = words.agg(F.count(F.lit(1)), *[f(F.col(n)) for n in ["n", *counts] for f in (
+    sizes = words.agg(*[f(F.col(n)) for n in ["n", *counts] for f in (
         lambda c: F.coalesce(F.sum(c), F.lit(0)), lambda c: F.count_if(c > 0))]).first()
     sizes = list(zip(sizes[::2], sizes[1::2]))
-    words = words.withColumn("slot", F.pmod(F.xxhash64("word_key"), F.lit(1 + kinds // GROUP_WORDS)))
+    words = words.withColumn("slot", F.spark_partition_id().cast("bigint"))
 
     spelled = words.mapInArrow(_count_grams, "slot bigint, gram bigint, n bigint").groupBy("slot", "gram").agg(
         F.sum("n").alias("n"))
@@ -183,9 +187,9 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     codes = grams.repartition(family).mapInArrow(lambda batches: _code_grams(batches, pairs), "gram bigint, code double")
     wanted = spelled.select("slot", "gram").join(codes, "gram")
     coded = words.groupBy("slot").cogroup(wanted.groupBy("slot")).applyInArrow(
-        _code_words, f"word_key bigint{count_types}, code double")
+        _code_words, f"word_key bigint{count_types}, code float")
 
-    used = source.select("part", "text").groupBy("part").applyInArrow(_group_words, "part bigint, word_key bigint")
+    used = source.groupBy("part").applyInArrow(_group_words, "part bigint, word_key bigint")
     fetched = used.join(coded, "word_key")
     scored = source.groupBy("part").cogroup(fetched.groupBy("part")).applyInArrow(
         lambda docs, words: _score_group(docs, words, sizes),
