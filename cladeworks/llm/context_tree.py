@@ -52,7 +52,7 @@ class ContextTree:
         self.grams, self.counts, self.contexts, self.totals, self.kinds = [], [], [], [], []
         self.left_totals, self.left_kinds = [], []
         for size in range(order + 1):
-            source, weights = pairs if pairs and size < 2 else (grams, counts)
+            source, weights = pairs if pairs and len(pairs[0]) and size < 2 else (grams, counts)
             codes, sums = _summed(source & np.uint64((1 << 8 * (size + 1)) - 1), weights)
             contexts, owner = np.unique(codes >> BYTE, return_inverse=True)
             kinds = np.bincount(owner, minlength=len(contexts))

@@ -90,7 +90,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, passages: int = PASSAGES_PE
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     # The picked labels are at most four times ``passages`` identifiers.
-    picked = docs.where("text is not null").join(F.broadcast(pick_by_label(labels, "toxic", passages)), "doc_id")
+    texts = docs.select("doc_id", "text").where("text is not null")
+    picked = texts.join(F.broadcast(pick_by_label(labels, "toxic", passages)), "doc_id")
     sample = picked.select("doc_id", "toxic", passage("text", PASSAGE_CHARS).alias("text")).toPandas()
     sample = sample.sort_values("doc_id").drop_duplicates("text")
     if sample["toxic"].nunique() < 2:
@@ -146,7 +147,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents")
     held_out = fold_of(F.col("doc_id"), HELD_OUT_FOLDS) == HELD_OUT_FOLD
     labels = load(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = fit_toxicity(docs.select("doc_id", "text"), labels)
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "marked_words")
