@@ -12,7 +12,7 @@ def _col(c: Column | str) -> Column:
 
 def drop_trailing_cr(c: Column | str) -> Column:
     """The text without one trailing carriage return (files with CRLF line endings)."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def is_blank(c: Column | str) -> Column:

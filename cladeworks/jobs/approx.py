@@ -58,7 +58,7 @@ def approx_taxon_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     for name, q in QUANTILES.items():
         rank = F.ceil(F.lit(q * n_cohort))
         inner = (rank - zeros) / F.col("n_samples")
-        idx = F.least(F.greatest(F.round(inner * QUANTILE_GRID), F.lit(0)), F.lit(QUANTILE_GRID)).cast("int")
+        idx = F.least(F.greatest(F.floor(inner * QUANTILE_GRID), F.lit(0)), F.lit(QUANTILE_GRID)).cast("int")
         value = F.when(rank <= zeros, F.lit(0.0)).otherwise(F.element_at(F.col("sketch"), idx + 1))
         out.append(value.cast("double").alias(name))
     return per.select(*out)

@@ -277,7 +277,7 @@ SELECT r.sample_id, r.rank, r.abundance_total, r.rank_total, c.cutoff_total, r.p
 FROM rank_sums r LEFT JOIN cut_sums c ON r.sample_id = c.sample_id AND r.rank = c.rank
 """
 WRITE_RANK_BUNDLE_SQL = PROFILE_CTES + f"""
-SELECT 'reads' AS family, rank, {RANK_COLS}, sample_id, reads, pct,
+SELECT 'reads' AS table_family, rank, {RANK_COLS}, sample_id, reads, pct,
        CAST(NULL AS BIGINT) AS n_species, CAST(NULL AS BOOLEAN) AS is_other FROM rank_reads
 UNION ALL
 SELECT 'species', rank, {RANK_COLS}, sample_id, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE),
@@ -323,14 +323,13 @@ def study_rank_tables(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_
         none_long.alias("n_species"), "is_other")
     bundle = reads.union(species).union(cut)
     out = f"{new_run_dir(spark, 'study_rank_tables')}/bundles"
-    # Column names resolve case-insensitively, so the family column is renamed
-    # for storage and restored by position on reading.
+    # Column names resolve case-insensitively, so the family column can't be
+    # called like the rank Family.
     stored = bundle.toDF("study", "table_family", "rank", *S.RANKS, "sample_id", "reads", "pct",
                          "n_species", "is_other")
     stored.write.mode("overwrite").partitionBy("study", "table_family", "rank").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("study", "table_family", "rank", *S.RANKS, "sample_id", "reads", "pct",
-                       "n_species", "is_other").toDF(*bundle.columns)
+    # The schema keeps study names such as 007 as text.
+    return spark.read.schema(stored.schema).parquet(out).select(*stored.columns)
 
 
 def abundance_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,7 +362,7 @@ spooled AS (
          sample_id, total, CAST(sum(reads) AS BIGINT) AS reads
   FROM smarked WHERE NOT keep GROUP BY ALL
 )
-SELECT study, 'reads' AS family, rank, {RANK_COLS}, sample_id, reads, pct,
+SELECT study, 'reads' AS table_family, rank, {RANK_COLS}, sample_id, reads, pct,
        CAST(NULL AS BIGINT) AS n_species, CAST(NULL AS BOOLEAN) AS is_other FROM rr
 UNION ALL
 SELECT s.study, 'species', r.rank, {', '.join(f'r."{c}"' for c in S.RANKS)}, r.sample_id, CAST(NULL AS BIGINT),

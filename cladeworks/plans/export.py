@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cladeworks import schema as S
 from cladeworks.plans.extract import Extraction
+from cladeworks.session import checkpoint_root
 
 TAB = "\t"
 
@@ -32,11 +33,13 @@ def number_lines(df: DataFrame, order: list[Column], first: int = 1,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in by] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Kept once: a second evaluation would sample other range boundaries.
+    checkpoint_root(spark)
     indexed = ranged.select(
         "*",
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__mono"),
-    )
+    ).checkpoint(eager=True)
     counts = indexed.groupBy("__part", *by).agg(
         F.count("*").alias("__n"), F.min("__mono").alias("__start")
     )

@@ -3,8 +3,10 @@
 A table is a Parquet dataset partitioned by ``bucket = pmod(xxhash64(key), n)``.
 Replacing the rows of some samples rewrites only the buckets that hold them: the
 surviving rows of those buckets plus the new rows are materialised in the
-checkpoint folder, then written with dynamic partition overwrite. Other buckets
-are untouched, and applying the same replacement twice gives the same table.
+checkpoint folder, then written with dynamic partition overwrite. Every rewritten
+bucket gets one marker row without a key, so a bucket that loses its last row is
+overwritten too; readers skip the markers. Other buckets are untouched, and applying
+the same replacement twice gives the same table.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ class KeyedStore:
             return False
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return self.spark.read.parquet(self.path).where(F.col(self.key).isNotNull()).drop(BUCKET)
 
     def read_as(self, columns: list[str]) -> DataFrame:
         return self.read().select(*columns)
@@ -65,11 +67,12 @@ class KeyedStore:
         buckets = touched.select(BUCKET).distinct()
         current = self.spark.read.parquet(self.path)
         kept = (
-            current.join(buckets, BUCKET, "left_semi")
+            current.where(F.col(self.key).isNotNull()).join(buckets, BUCKET, "left_semi")
             .join(touched.select(self.key), self.key, "left_anti")
             .select(*current.columns)
         )
         fresh = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
-        merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
+        merged = (kept.unionByName(fresh.select(*kept.columns))
+                  .unionByName(buckets, allowMissingColumns=True).checkpoint(eager=True))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

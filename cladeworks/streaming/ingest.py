@@ -128,11 +128,13 @@ class ReportIngest:
         if staged is not None:
             rows = rows.unionByName(staged)
         rows = rows.checkpoint(eager=True)
-        newest = rows.agg(F.max("landed_at")).first()[0]
+        newest = rows.agg(F.max("landed_at").cast("string")).first()[0]
         if newest is None:
             return
-        self._apply(rows.where(F.col("landed_at") < F.lit(newest)))
-        rows.where(F.col("landed_at") == F.lit(newest)).write.mode("overwrite").parquet(
+        # As text, so that no time zone is applied on the way.
+        newest = F.lit(newest).cast("timestamp_ntz")
+        self._apply(rows.where(F.col("landed_at") < newest))
+        rows.where(F.col("landed_at") == newest).write.mode("overwrite").parquet(
             f"{self._pending}/epoch={epoch_id}"
         )
 
