@@ -145,7 +145,10 @@ def validate_reports(spark: SparkSession, folder: str) -> DataFrame:
     Writes the quarantine list to a run folder and returns it.
     """
     out = new_run_dir(spark, "validate_reports")
-    bad = extraction(spark, folder).malformed
+    current = L.current_report_lines(_lines(spark, folder))
+    bad = E.report_faults(current).where(F.col("bad_line").isNotNull()).select(
+        F.concat("sample_id", F.lit(S.REPORT_SUFFIX)).alias("file_name"), "sample_id",
+        F.col("bad_line").alias("line_no"), "reason")
     bad.write.mode("overwrite").parquet(f"{out}/malformed")
     return spark.read.parquet(f"{out}/malformed")
 
@@ -227,11 +230,11 @@ def _lineage_pairs(spark: SparkSession, folder: str, block_size: int = E.DEFAULT
         bad, "sample_id", "left_anti")
     by_indent = indent_lineage(taking, block_size=block_size)
     taxa = taking.where(F.col("kind").isin(S.KIND_MAIN, S.KIND_SUB)).select(
-        "sample_id", "line_no", "rank_idx", F.col("direct_reads").cast("bigint").alias("direct_reads"),
+        "sample_id", "line_no", "code", "rank_idx", F.col("direct_reads").cast("bigint").alias("direct_reads"),
         *key_lineage("rank_idx"))
     idx = F.col("rank_idx")
     paired = taxa.join(by_indent, ["sample_id", "line_no"]).select(
-        "sample_id", "line_no", "direct_reads", *S.RANKS,
+        "sample_id", "line_no", "code", "direct_reads", *S.RANKS,
         *[F.when(idx >= k, F.col(f"indent_{r}")).otherwise(F.lit(S.UNASSIGNED)).alias(f"indent_{r}")
           for k, r in enumerate(S.RANKS)],
     )

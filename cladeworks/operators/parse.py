@@ -32,14 +32,6 @@ def parse_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_count_expr(line_col: str = "line"):
-    """True when tab field 2 or 3 of a line is not a plain digit string."""
-    fields = F.split(F.col(line_col), "\t", -1)
-    return ~F.coalesce(F.get(fields, 1).rlike("^[0-9]+$"), F.lit(False)) | ~F.coalesce(
-        F.get(fields, 2).rlike("^[0-9]+$"), F.lit(False)
-    )
-
-
 def normalized_code(rank_code) -> "F.Column":
     """Rank code with kingdoms moved below the domain (every K becomes D1)."""
     return F.replace(rank_code, F.lit(S.KINGDOM_CODE), F.lit(S.KINGDOM_REWRITE))

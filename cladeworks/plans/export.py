@@ -69,13 +69,24 @@ def _header(spark, fields: list[str]) -> DataFrame:
     return spark.createDataFrame([(1, TAB.join(fields))], "line_no bigint, line string")
 
 
-def _values_by_sample(value_map: Column, samples: list[str], absent: Column) -> Column:
-    names = F.array(*[F.lit(s) for s in samples]) if samples else F.array().cast("array<string>")
-    return F.transform(names, lambda s: F.coalesce(F.try_element_at(value_map, s), absent))
+def _placed(rows: DataFrame, samples: list[str]) -> DataFrame:
+    """The rows with ``at``, the position of their sample in the header."""
+    places = rows.sparkSession.createDataFrame(list(enumerate(samples)), "at int, header_name string")
+    return rows.join(places, F.col("sample_id") == F.col("header_name")).drop("header_name")
 
 
-def _join_fields(*parts: Column) -> Column:
-    return F.array_join(F.concat(*parts), TAB)
+def _cells(entries: Column, field: str, width: int, absent: str) -> Column:
+    """One field per sample from ``entries`` sorted by ``at``; the gaps between them are filled."""
+    def with_gap(entry: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(entries, i - 1)["at"], F.lit(-1))
+        return F.concat(F.repeat(F.lit(absent + TAB), entry["at"] - before - 1), entry[field])
+
+    rest = F.lit(width - 1) - F.element_at(entries, -1)["at"]
+    return F.concat(F.array_join(F.transform(entries, with_gap), TAB), F.repeat(F.lit(TAB + absent), rest))
+
+
+def _entries(*values: Column) -> Column:
+    return F.array_sort(F.collect_list(F.struct("at", *values)))
 
 
 def abundance_matrix_lines(extraction: Extraction, samples: list[str] | None = None) -> DataFrame:
@@ -88,14 +99,13 @@ def abundance_matrix_lines(extraction: Extraction, samples: list[str] | None = N
     samples = cohort_sample_names(extraction.samples) if samples is None else samples
     spark = extraction.routes.sparkSession
     folded = extraction.folded.where(F.col("reads") > 0)
-    per_lineage = folded.groupBy(*S.RANKS).agg(
-        F.map_from_entries(F.collect_list(F.struct("sample_id", F.col("reads").cast("string")))).alias("m"),
+    per_lineage = _placed(folded, samples).groupBy(*S.RANKS).agg(
+        _entries(F.col("reads").cast("string").alias("v")).alias("m"),
         F.min(F.struct(F.concat(F.col("sample_id"), F.lit(S.REPORT_SUFFIX)), F.col("first_line"))).alias("seen"),
     )
     data = per_lineage.select(
         "seen",
-        _join_fields(_values_by_sample(F.col("m"), samples, F.lit("")),
-                     F.array(*[F.col(r) for r in S.RANKS])).alias("line"),
+        F.concat_ws(TAB, _cells(F.col("m"), "v", len(samples), ""), *S.RANKS).alias("line"),
     )
     numbered = number_lines(data, [F.col("seen")], first=2).select("line_no", "line")
     return _header(spark, [*samples, *S.RANKS]).unionByName(numbered)
@@ -114,14 +124,13 @@ def summary_matrix_lines(extraction: Extraction, samples: list[str] | None = Non
         F.sum("reads").cast("bigint").alias("reads"),
         F.min("line_no").alias("first_line"),
     )
-    per_pair = per_pair_sample.groupBy("Label", "Name").agg(
-        F.map_from_entries(F.collect_list(F.struct("sample_id", F.col("reads").cast("string")))).alias("m"),
+    per_pair = _placed(per_pair_sample, samples).groupBy("Label", "Name").agg(
+        _entries(F.col("reads").cast("string").alias("v")).alias("m"),
         F.min(F.struct(F.concat(F.col("sample_id"), F.lit(S.REPORT_SUFFIX)), F.col("first_line"))).alias("seen"),
     )
     data = per_pair.select(
         "seen",
-        _join_fields(_values_by_sample(F.col("m"), samples, F.lit("")),
-                     F.array(F.col("Label"), F.col("Name"))).alias("line"),
+        F.concat_ws(TAB, _cells(F.col("m"), "v", len(samples), ""), "Label", "Name").alias("line"),
     )
     numbered = number_lines(data, [F.col("seen")], first=2).select("line_no", "line")
     return _header(spark, [*samples, "Label", "Name"]).unionByName(numbered)
@@ -139,19 +148,16 @@ def rank_table_data(rows: DataFrame, family: str, samples: list[str]) -> DataFra
     with_pct = family in (S.FAMILY_READS, S.FAMILY_CUTOFF)
     measure = "n_species" if family == S.FAMILY_SPECIES else "reads"
     other = F.col("is_other") if family == S.FAMILY_CUTOFF else F.lit(False)
-    entries = [F.struct("sample_id", F.col(measure).cast("string")).alias("v")]
-    if with_pct:
-        entries.append(F.struct("sample_id", F.format_number(F.col("pct"), S.PCT_DECIMALS)).alias("p"))
-    keyed = rows.select("rank", *S.RANKS, other.alias("is_other"), *entries)
-    aggs = [F.map_from_entries(F.collect_list("v")).alias("mv")]
+    values = [F.col(measure).cast("string").alias("v")]
     if with_pct:
-        aggs.append(F.map_from_entries(F.collect_list("p")).alias("mp"))
-    per_prefix = keyed.groupBy("rank", "is_other", *S.RANKS).agg(*aggs)
+        values.append(F.format_number(F.col("pct"), S.PCT_DECIMALS).alias("p"))
+    per_prefix = _placed(rows.withColumn("is_other", other), samples).groupBy("rank", "is_other", *S.RANKS).agg(
+        _entries(*values).alias("m"))
     # Names below the row's rank are NULL and drop out of the joined line.
-    parts = [F.array(*[F.col(r) for r in S.RANKS]), _values_by_sample(F.col("mv"), samples, F.lit("0"))]
+    parts = [*[F.col(r) for r in S.RANKS], _cells(F.col("m"), "v", len(samples), "0")]
     if with_pct:
-        parts.append(_values_by_sample(F.col("mp"), samples, F.lit("0." + "0" * S.PCT_DECIMALS)))
-    return per_prefix.select("rank", "is_other", *S.RANKS, _join_fields(*parts).alias("line"))
+        parts.append(_cells(F.col("m"), "p", len(samples), "0." + "0" * S.PCT_DECIMALS))
+    return per_prefix.select("rank", "is_other", *S.RANKS, F.concat_ws(TAB, *parts).alias("line"))
 
 
 def rank_table_header(rank: str, family: str, samples: list[str]) -> str:
