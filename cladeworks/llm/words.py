@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as flat numpy arrays.
 
 Operators that compare word sequences hash every word once and work on the
-hashes. A batch is cut into slices of a few megabytes, so the arrays stay small
+hashes. A batch is cut into slices of about a megabyte, so the arrays stay small
 whatever the batch size; a longer text forms a slice of its own.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SEED = 20_177
 BASE = np.uint64(0x9E3779B97F4A7C17)
 
@@ -45,7 +45,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with a few megabytes of text each."""
+    """The batches cut into runs of rows with about a megabyte of text each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
