@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cladeworks.session import checkpoint_root
 
+BROADCAST_BYTES = 32 << 20
+KEY_OVERHEAD_BYTES = 32
+
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -22,6 +25,16 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A saved column of keys, marked for broadcast if its measured size allows it.
+
+    The other side of a join, such as whole texts, is then not shuffled. More keys than
+    that are joined by a shuffle.
+    """
+    size = F.sum(F.octet_length(F.col(keys.columns[0]).cast("string")) + KEY_OVERHEAD_BYTES)
+    return F.broadcast(keys) if (keys.agg(size).first()[0] or 0) <= BROADCAST_BYTES else keys
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """Fold number of a document, from the CRC-32 of its identifier as text."""
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(folds))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladeworks.llm.components import component_roots
-from cladeworks.llm.frames import load, runs_of, saved
+from cladeworks.llm.frames import broadcast_if_small, load, runs_of, saved
 from cladeworks.llm.words import Words, list_column, mix, sequence_hashes, split_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -207,8 +207,8 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Identifiers should be unique: rows that share one stay or go together.
     """
     groups = near_groups(docs, doc_id, text, threshold)
-    dropped = groups.where(F.col(doc_id) > F.col("group_id")).select(F.col(doc_id).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[doc_id] == dropped["_dropped"], "left_anti")
+    dropped = saved(groups.where(F.col(doc_id) > F.col("group_id")).select(F.col(doc_id).alias("_dropped")).distinct())
+    return docs.join(broadcast_if_small(dropped), docs[doc_id] == dropped["_dropped"], "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
