@@ -216,8 +216,10 @@ def write_text_tables(lines: DataFrame, folder: str) -> None:
     Each table is the folder ``file_name=<name>`` under ``folder``; only the tables
     present in ``lines`` are replaced, so a rerun replaces tables of the same name.
     """
+    # A name that can't be null is written in the order given, without another sort by name.
+    named = lines.withColumn("file_name", F.coalesce("file_name", F.lit("unnamed")))
     (
-        lines.orderBy("file_name", "line_no").select("file_name", "line")
+        named.orderBy("file_name", "line_no").select("file_name", "line")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name").text(folder)
     )
