@@ -1,9 +1,8 @@
-"""Repeated runs of lines, found by winnowing and removed after their first occurrence.
+"""Repeated lines, removed after their first occurrence in the corpus.
 
-The fingerprints of a document are hashes of two neighbouring lines; of every two
-fingerprints in a row the smaller is selected, so any run of three lines or more has a
-selected fingerprint wherever it occurs. Each selected fingerprint is joined with its first
-place in the corpus, and the match is extended line by line in both directions.
+Every line that is not blank is a fingerprint of its own, so a repeated line is found
+whether it stands alone, between blank lines or in a run. The smallest place of each
+fingerprint is the one that stays; documents are put together from the places they keep.
 """
 
 from __future__ import annotations
@@ -11,71 +10,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cladeworks.llm.frames import load, saved
+from cladeworks.llm.frames import load
 
-SELECTED = """
-    filter(sequence(0, size(pairs) - 1), i -> pairs[i] is not null and (
-        size(pairs) = 1
-        or (i < size(pairs) - 1 and pairs[i] <= coalesce(pairs[i + 1], pairs[i]))
-        or (i > 0 and pairs[i] < coalesce(pairs[i - 1], pairs[i] + 1))))
+# A place reaches over the blank lines on both sides of its line.
+PLACES = """
+    transform(filled, (l, i) -> struct(l.print as print,
+        coalesce(get(filled, i - 1).at + 1, 0) as start, coalesce(get(filled, i + 1).at, n_lines) as stop))
 """
-PAIRS = """
-    transform(sequence(0, greatest(size(lines) - 2, 0)), i ->
-        if(i + 1 < size(lines) and lines[i] <> 0 and lines[i + 1] <> 0, xxhash64(lines[i], lines[i + 1]), null))
-"""
-BREAKS = """
-    filter(sequence(-1, size(lines)), i -> i < 0 or i = size(lines) or i + shift < 0
-        or not coalesce(lines[i] = get(source_lines, i + shift), false))
+KEPT = """
+    flatten(transform(places, (p, i) -> sequence(greatest(p.start, coalesce(get(places, i - 1).stop, 0)), p.stop - 1)))
 """
+# The lambda holds the split text, which is then not split again for every line.
+JOINED = r"transform(array(split(text, '\n')), lines -> array_join(transform(kept, i -> lines[i]), '\n'))[0]"
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Line hashes of every document; 0 for blank lines."""
-    return docs.select("doc_id", "tag", F.expr(
-        r"transform(split(text, '\n'), l -> if(trim(l) = '', 0L, xxhash64(l)))").alias("lines"))
+def _places(source: DataFrame) -> DataFrame:
+    """One row for every line that is not blank."""
+    lines = source.withColumn("lines", F.split("text", "\n")).select("doc_id", "tag", F.size("lines").alias("n_lines"), F.expr(
+        r"filter(transform(lines, (l, i) -> struct(i as at, if(l rlike '\\S', xxhash64(l), null) as print)), l -> l.print is not null)"
+    ).alias("filled"))
+    return lines.select("doc_id", "tag", F.inline(F.expr(PLACES)))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document without the runs of lines that stand earlier in the corpus.
-
-    A run is removed if it has at least two lines, holds a selected fingerprint, and agrees
-    with the lines around the first place of that fingerprint. Every repeated run of three
-    lines without blank ones has such a fingerprint. Earlier means a smaller identifier, or
-    a smaller line number in the same document. Returns the identifier, the remaining
-    ``text``, ``n_lines`` and ``n_removed``. A null text counts as empty, which is one blank
-    line; blank lines carry no fingerprint. Null identifiers count as the smallest, and of
-    repeated rows with one identifier neither is earlier.
+    """Every document without the lines that stand earlier in the corpus.
+
+    Earlier means a smaller identifier, or a smaller line number in the same document.
+    Blank lines are never repeats themselves; those between two removed lines go with them.
+    Returns the identifier, the remaining ``text``, ``n_lines`` and ``n_removed``. A null
+    text counts as empty, which is one blank line. Null identifiers count as the smallest.
+    Of different texts with one identifier either can be the earlier one, and equal rows
+    keep the same lines.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(content).alias("tag"), content.alias("text"))
-    hashed = saved(_hashed_lines(source))
-    prints = (hashed.withColumn("pairs", F.expr(PAIRS)).withColumn("at", F.explode(F.expr(SELECTED)))
-              .select("doc_id", "tag", F.col("at").cast("int").alias("at"), F.expr("pairs[at]").alias("print")))
-    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "at", "tag")).alias("first"),
-                                        F.count(F.lit(1)).alias("places")).where("places > 1")
-    later = F.struct("doc_id", "at") != F.struct(F.col("first.doc_id"), F.col("first.at"))
-    matches = prints.join(first, "print").where(later).select(
-        "doc_id", "tag", "at", (F.col("first.at") - F.col("at")).alias("shift"),
-        F.col("first.doc_id").alias("source_id"), F.col("first.tag").alias("source_tag"))
-    own = hashed.toDF("own_id", "own_tag", "lines").dropDuplicates(["own_id", "own_tag"])
-    other = hashed.toDF("other_id", "other_tag", "source_lines").dropDuplicates(["other_id", "other_tag"])
-    runs = (matches.distinct()
-            .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("tag") == F.col("own_tag")))
-            .join(other, F.col("source_id").eqNullSafe(F.col("other_id")) & (F.col("source_tag") == F.col("other_tag")))
-            .withColumn("breaks", F.expr(BREAKS))
-            .select(F.col("doc_id").alias("run_id"), F.col("tag").alias("run_tag"), F.struct(
-                F.expr("array_max(filter(breaks, b -> b < at)) + 1").alias("start"),
-                F.expr("array_min(filter(breaks, b -> b > at))").alias("stop")).alias("run"))
-            .groupBy("run_id", "run_tag").agg(F.collect_set("run").alias("runs")))
-    kept = F.expr("filter(lines, (l, i) -> not exists(runs, r -> i >= r.start and i < r.stop))")
-    joined = source.join(runs, F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("tag") == F.col("run_tag")), "left")
-    return (joined.withColumn("lines", F.split("text", "\n"))
-            .withColumn("kept", F.when(F.col("runs").isNull(), F.col("lines")).otherwise(kept))
-            .select(F.col("doc_id").alias(doc_id), F.array_join("kept", "\n").alias("text"),
-                    F.size("lines").cast("long").alias("n_lines"),
-                    (F.size("lines") - F.size("kept")).cast("long").alias("n_removed")))
+    first = _places(source).groupBy("print").agg(F.min(F.struct("doc_id", "tag", "start", "stop")).alias("first"))
+    places = first.groupBy(F.col("first.doc_id").alias("kept_id"), F.col("first.tag").alias("kept_tag")).agg(
+        F.array_sort(F.collect_list(F.struct("first.start", "first.stop"))).alias("places"))
+    joined = source.join(places, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("tag") == F.col("kept_tag")), "left")
+    n_lines = F.size(F.split("text", "\n"))
+    blank = ~F.col("text").rlike(r"\S")
+    kept = joined.withColumn("kept", F.when(blank, F.sequence(F.lit(0), n_lines - 1)).otherwise(
+        F.coalesce(F.expr(KEPT), F.array().cast("array<int>"))))
+    return kept.select(F.col("doc_id").alias(doc_id), F.expr(JOINED).alias("text"), n_lines.cast("long").alias("n_lines"),
+                       (n_lines - F.size("kept")).cast("long").alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without repeated runs of lines."""
+    """All documents without repeated lines."""
     return remove_repeated_lines(load(spark, folder, "documents"))

@@ -119,11 +119,22 @@ def test_repeated_lines(spark, empty):
     assert found[1]["text"] == rows[0][1]
     assert (found[2]["text"], found[2]["n_removed"]) == ("new\nlast", 3)
     assert found[3]["text"] == found[4]["text"] == ""
-    assert found[5]["text"] == "one"
+    assert (found[5]["text"], found[5]["n_removed"]) == ("", 1)
     assert found[6]["text"].split("\n")[:2] == ["a", "b"] and found[6]["n_removed"] >= 5
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_alone_and_between_blank_lines(spark, docs, texts):
+    rows = [(1, "one\n\ntwo\n \nthree"), (2, "one\n\ntwo\n \nthree"), (3, "new\n\ntwo\n\nlast"), (4, "\n\n")]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(1, 5)] == [rows[0][1], "", "new\n\n\nlast", "\n\n"]
+    assert [found[i]["n_removed"] for i in range(1, 5)] == [0, 5, 1, 0]
+    seen, found = set(), by_id(line_dedup.remove_repeated_lines(docs))
+    for i, text in texts.items():
+        fresh = [line for line in (text or "").split("\n") if line.strip() and not (line in seen or seen.add(line))]
+        assert [line for line in found[i]["text"].split("\n") if line.strip()] == fresh
+
+
 def test_languages(spark, docs, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(["the", "thing", "there"] if i % 2 else ["der", "ding", "dort"], k=30)),
