@@ -135,6 +135,12 @@ def test_repeated_lines_alone_and_between_blank_lines(spark, docs, texts):
         assert [line for line in found[i]["text"].split("\n") if line.strip()] == fresh
 
 
+def test_last_line_of_a_run_that_first_stands_elsewhere(spark):
+    rows = [(1, "p\nq\nx"), (2, "p\nq\nr"), (3, "p\nq\nr")]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in (1, 2, 3)] == ["p\nq\nx", "r", ""]
+
+
 def test_languages(spark, docs, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(["the", "thing", "there"] if i % 2 else ["der", "ding", "dort"], k=30)),
