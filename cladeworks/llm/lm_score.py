@@ -1,20 +1,17 @@
 """Language-model scores by prediction by partial matching.
 
-A word is predicted as a whole from its count in training texts. The escape share goes to
-its spelling, byte by byte in the contexts of a trie over all training words, with the end of
-a word and the end of a text as symbols of their own. Contexts reach back to the start of the
-word, so a word has one code length wherever it stands and is coded once. Texts of different
-kinds, such as languages, have word counts of their own; a text is scored under all of them,
-each weighted by its share of the corpus.
-
-The trie grows with the corpus and is never held in one place. Byte grams are coded in
-parts that share their last two context bytes, words fetch the codes of their grams, and
-groups of documents fetch the codes of their words.
+A text is predicted byte by byte, each in the contexts of the bytes before it. Contexts run
+over the whole text and across the borders of words, so the order of the words counts. The
+end of a text is a symbol of its own.
+
+The context tree grows with the corpus and is never held in one place. Byte grams are coded
+in parts that share their last two context bytes, and groups of documents fetch the codes of
+their different grams, together with the counts of their words for the base score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,184 +21,154 @@ from pyspark.sql import functions as F
 
 from cladeworks.llm.context_tree import ContextTree, byte_grams
 from cladeworks.llm.frames import fold_of, load, saved
-from cladeworks.llm.words import owners, split_words, text_bytes, text_slices
+from cladeworks.llm.words import BASE, SPACES, owners, split_words, text_bytes, text_slices
 
 ORDER = 5
 GROUP_BYTES = 16 << 20
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
+END_BYTE = 0x0A
+# Sets the keys of words apart from those of byte grams; as signed numbers they are negative.
+WORD = np.uint64(1 << 63)
 # The end of a text, as a word that no text can contain.
-END_KEY, END_WORD = 0, "\n"
+END_KEY = WORD
+
+_READ = np.arange(256, dtype=np.uint8)
+_READ[ord("A"):ord("Z") + 1] += 32
+_READ[SPACES] = 0x20
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Grams of all bytes and the offset of each text: words, one space between them, and the end."""
+    end, nothing = (pa.scalar(value, pa.large_string()) for value in ("\n", ""))
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.large_string()), end, nothing))
+    inside = ~SPACES[data]
+    kept = inside.copy()
+    kept[1:] |= inside[:-1]
+    places = np.append(0, np.cumsum(kept))[offsets]
+    kept[offsets[1:][np.diff(places) == 0] - 1] = True
+    places = np.append(0, np.cumsum(kept))[offsets]
+    data = _READ[data[kept]]
+    data[places[1:] - 1] = END_BYTE
+    return byte_grams(data, places, ORDER), places
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words and of the ends of the texts, and the text that each belongs to."""
+    words = split_words(texts, fold_case=True)
+    return (np.append(words.hashes | WORD, np.full(len(texts), END_KEY)),
+            np.append(owners(words.first), np.arange(len(texts))))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, and how often each occurs; faster than numpy's unique."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], kinds: int) -> Iterator[pa.RecordBatch]:
-    """The different words of each slice, with how often training texts of each kind use them."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different grams and words of each slice, with how often training texts use them."""
     for batch in text_slices(batches):
-        words = split_words(batch.column("text"), fold_case=True)
-        kind = batch.column("kind").to_numpy()
-        keys, first, where = np.unique(words.hashes, return_index=True, return_inverse=True)
-        used = kind[owners(words.first)]
-        cells = np.append(where, np.full(len(kind), len(keys))) * kinds + np.append(used, kind)
-        counts = np.bincount(cells[np.append(used, kind) >= 0], minlength=(len(keys) + 1) * kinds).reshape(-1, kinds)
-        data = words.data.tobytes()
-        texts = [data[a:b].lower() for a, b in zip(words.begin[first].tolist(), words.end[first].tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*texts, END_WORD.encode()], pa.binary()), *[pa.array(n) for n in counts.T]],
-            ["word", *_count_names(kinds)])
-
-
-def _count_names(kinds: int) -> list[str]:
-    return [f"n_{kind}" for kind in range(kinds)]
-
-
-def _spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Grams of the bytes of each word and of the space that ends it."""
-    ended = pc.binary_join_element_wise(words.cast(pa.large_binary()), pa.scalar(b" ", pa.large_binary()),
-                                        pa.scalar(b"", pa.large_binary()))
-    offsets = np.frombuffer(ended.buffers()[1], np.int64)[ended.offset:ended.offset + len(ended) + 1]
-    data = np.frombuffer(ended.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    return byte_grams(data, offsets - offsets[0], ORDER), offsets - offsets[0]
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            grams, offsets = _spelling(batch.column("word"))
-            slot = np.repeat(batch.column("slot").to_numpy(), np.diff(offsets)).astype(np.uint64)
-            weights = np.repeat(batch.column("n").to_numpy(), np.diff(offsets))
-            for one in np.unique(slot):
-                own = slot == one
-                keys, where = np.unique(grams[own], return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), one, np.int64)), pa.array(keys.astype(np.int64)),
-                     pa.array(np.bincount(where, weights[own]).astype(np.int64))], ["slot", "gram", "n"])
+        for train in (True, False):
+            texts = batch.column("text").filter(pc.equal(batch.column("train"), train))
+            for found in (_grams(texts)[0], _words(texts)[0]) if len(texts) else ():
+                keys, n = _distinct(found)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * train)], ["key", "n"])
 
 
 def _code_grams(batches: Iterator[pa.RecordBatch], pairs: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    parts = [(b.column("gram").to_numpy().astype(np.uint64), b.column("n").to_numpy()) for b in batches if b.num_rows]
+    parts = [(b.column("key").to_numpy().astype(np.uint64), b.column("n").to_numpy()) for b in batches if b.num_rows]
     if parts:
         grams, counts = (np.concatenate(column) for column in zip(*parts))
         seen = counts > 0
         tree = ContextTree(grams[seen], counts[seen].astype(float), ORDER, pairs)
         yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(tree.log10(grams))],
-                                         ["gram", "code"])
+                                         ["key", "value"])
 
 
-def _fetch(keys: np.ndarray, table: pa.Table, key: str, *values: str) -> list[np.ndarray]:
-    """The values of the table's rows for each key; every key has a row."""
-    known = table.column(key).to_numpy()
-    order = np.argsort(known)
-    at = order[np.searchsorted(known, keys, sorter=order)]
-    return [table.column(v).to_numpy()[at] for v in values]
-
+def _group_keys(docs: pa.Table) -> pa.Table:
+    """The different grams and words of a group of documents."""
+    found = [_distinct(f(batch.column("text"))[0])[0] for batch in text_slices(docs.to_batches()) for f in (_grams, _words)]
+    keys = _distinct(np.concatenate(found))[0].view(np.int64)
+    return pa.table({"part": np.full(len(keys), docs.column("part")[0].as_py()), "key": keys})
 
-def _code_words(words: pa.Table, grams: pa.Table) -> pa.Table:
-    spelled, offsets = _spelling(words.column("word").combine_chunks())
-    codes, = _fetch(spelled.astype(np.int64), grams, "gram", "code")
-    hashed = split_words(words.column("word").combine_chunks().cast(pa.string()))
-    keys = np.full(words.num_rows, END_KEY, np.int64)
-    keys[owners(hashed.first)] = hashed.hashes.astype(np.int64)
-    codes = np.add.reduceat(codes, offsets[:-1]).astype(np.float32)
-    return words.drop_columns(["word", "slot", "n"]).add_column(0, "word_key", pa.array(keys)).append_column(
-        "code", pa.array(codes))
 
+def _lookup(table: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the table's value for each key; every key has a row."""
+    known = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, values = known[order], table.column("value").to_numpy()[order]
+    shift = np.uint64(64 - (4 * len(known)).bit_length())
+    slots = np.zeros(1 << 64 - int(shift), np.int32)
+    slots[known * BASE >> shift] = np.arange(len(known))
 
-def _group_words(docs: pa.Table) -> pa.Table:
-    keys = [split_words(b.column("text"), fold_case=True).hashes for b in text_slices(docs.to_batches())]
-    keys = np.unique(np.concatenate([*keys, [np.uint64(END_KEY)]])).astype(np.int64)
-    return pa.table({"part": np.full(len(keys), docs.column("part")[0].as_py()), "word_key": keys})
-
+    def find(keys: np.ndarray) -> np.ndarray:
+        # Most keys are alone in their slot; the others are searched for.
+        at = slots[keys * BASE >> shift]
+        other = np.flatnonzero(known[at] != keys)
+        at[other] = np.searchsorted(known, keys[other])
+        return values[at]
 
-def _log10_words(n: np.ndarray, spelling: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
-    """Log10 probability of words used ``n`` times among ``tokens``; the escape share goes to the spelling."""
-    escapes = max(kinds, 1)
-    spelled = np.log10(escapes) + spelling
-    return np.where(n > 0, np.log10(n + 10**spelled), spelled) - np.log10(tokens + escapes)
+    return find
 
 
-def _score_group(docs: pa.Table, words: pa.Table, sizes: list[tuple[int, int]]) -> pa.Table:
-    """Scores of a group of documents; ``sizes`` has tokens and different words, in all and by kind."""
-    found = []
-    (all_tokens, all_words), *parts = sizes
-    names = _count_names(len(parts))
+def _score_group(docs: pa.Table, values: pa.Table, tokens: int, different: int) -> pa.Table:
+    """Scores of a group of documents; training texts have ``tokens`` words, ``different`` ones of them."""
+    found, value = [], _lookup(values)
     for batch in text_slices(docs.to_batches()):
-        split = split_words(batch.column("text"), fold_case=True)
-        size = batch.num_rows
-        doc = np.append(owners(split.first), np.arange(size))
-        keys = np.append(split.hashes.astype(np.int64), np.full(size, END_KEY))
-        spelling, *counts = _fetch(keys, words, "word_key", "code", *names)
-        spelling = spelling.astype(float)
-        n, tokens = sum(counts), np.bincount(doc, minlength=size)
-        scores = np.stack([
-            np.bincount(doc, _log10_words(own, spelling, *part), size) + np.log10(max(part[0], 1) / max(all_tokens, 1))
-            for own, part in zip(counts, parts)])
-        best = scores.max(axis=0)
+        grams, offsets = _grams(batch.column("text"))
+        words, doc = _words(batch.column("text"))
+        n, size = value(words), batch.num_rows
+        n_tokens = np.bincount(doc, minlength=size)
         found.append(pa.table({
-            "doc_id": batch.column("doc_id"), "train": batch.column("train"), "n_tokens": tokens,
+            "doc_id": batch.column("doc_id"), "train": batch.column("train"), "n_tokens": n_tokens,
             "n_known": np.bincount(doc[n > 0], minlength=size),
-            "base_score": np.bincount(doc, np.log10(n + 1), size) - tokens * np.log10(all_tokens + all_words + 1),
-            "score": best + np.log10(np.power(10, scores - best).sum(axis=0))}))
+            "base_score": np.bincount(doc, np.log10(n + 1), size) - n_tokens * np.log10(tokens + different + 1),
+            "score": np.add.reduceat(value(grams), offsets[:-1])}))
     return pa.concat_tables(found)
 
 
-def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", text: str = "text",
-                kind: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every text under a model learned from the rows with ``train`` set.
 
     Tokens are the words between ASCII white space, with A-Z read as a-z, and one end of
-    the text. Returns the identifier, the ``train`` flag, ``n_tokens``, ``n_known`` (tokens
-    that occur in training texts), ``train_tokens``, ``base_score`` (unigrams with add-one
-    smoothing) and ``score`` (the model). ``kind`` names a column with few values whose word
-    counts are kept apart; it is read for training rows only, and null is a kind too. Null and empty texts are the end alone. Repeated
-    rows are learned and scored each time; an empty table gives an empty result.
+    the text; the model reads them with one space between words. Returns the identifier, the
+    ``train`` flag, ``n_tokens``, ``n_known`` (tokens that occur in training texts),
+    ``train_tokens``, ``base_score`` (unigrams with add-one smoothing) and ``score`` (the
+    model). Null and empty texts are the end alone. Repeated rows are learned and scored each
+    time; an empty table gives an empty result.
     """
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
-                         F.coalesce(F.col(f"`{train}`"), F.lit(False)).alias("train"),
-                         (F.coalesce(F.col(f"`{kind}`").cast("string"), F.lit("")) if kind else F.lit("")).alias("kind"))
-    names = sorted(row["kind"] for row in source.where("train").select("kind").distinct().collect()) or [""]
-    source = source.withColumn("kind", F.when(F.col("train"), F.array_position(
-        F.array(*[F.lit(n) for n in names]), F.col("kind")).cast("int") - 1).otherwise(-1))
-    counts = _count_names(len(names))
-    count_types = "".join(f", {n} bigint" for n in counts)
+                         F.coalesce(F.col(f"`{train}`"), F.lit(False)).alias("train"))
     id_type = source.schema["doc_id"].dataType.simpleString()
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = F.lit(1 + size // GROUP_BYTES)
-    source = source.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), groups))
 
-    words = saved(source.select("text", "kind")
-                  .mapInArrow(lambda batches: _count_words(batches, len(names)), "word binary" + count_types)
-                  .groupBy("word").agg(*[F.sum(n).alias(n) for n in counts]))
-    words = words.withColumn("n", sum((F.col(n) for n in counts), F.lit(0).cast("bigint")))
-    sizes = words.agg(*[f(F.col(n)) for n in ["n", *counts] for f in (
-        lambda c: F.coalesce(F.sum(c), F.lit(0)), lambda c: F.count_if(c > 0))]).first()
-    sizes = list(zip(sizes[::2], sizes[1::2]))
-    words = words.withColumn("slot", F.spark_partition_id().cast("bigint"))
-
-    spelled = words.mapInArrow(_count_grams, "slot bigint, gram bigint, n bigint").groupBy("slot", "gram").agg(
-        F.sum("n").alias("n"))
-    grams = saved(spelled.groupBy("gram").agg(F.sum("n").alias("n")))
+    counts = saved(source.select("text", "train").mapInArrow(_count, "key bigint, n bigint")
+                   .groupBy("key").agg(F.sum("n").alias("n")))
+    grams, words = counts.where("key >= 0"), counts.where("key < 0")
+    tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     # At most 65,536 pairs of bytes.
-    pairs = grams.where("n > 0").groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    pairs = grams.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
     pairs = pairs["pair"].to_numpy().astype(np.uint64), pairs["n"].to_numpy().astype(float)
-    family = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-    codes = grams.repartition(family).mapInArrow(lambda batches: _code_grams(batches, pairs), "gram bigint, code double")
-    wanted = spelled.select("slot", "gram").join(codes, "gram")
-    coded = words.groupBy("slot").cogroup(wanted.groupBy("slot")).applyInArrow(
-        _code_words, f"word_key bigint{count_types}, code float")
-
-    used = source.groupBy("part").applyInArrow(_group_words, "part bigint, word_key bigint")
-    fetched = used.join(coded, "word_key")
+    family = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    values = grams.repartition(family).mapInArrow(lambda batches: _code_grams(batches, pairs), "key bigint, value double")
+    values = values.unionByName(words.select("key", F.col("n").cast("double").alias("value")))
+
+    source = source.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), groups))
+    fetched = source.groupBy("part").applyInArrow(_group_keys, "part bigint, key bigint").join(values, "key")
     scored = source.groupBy("part").cogroup(fetched.groupBy("part")).applyInArrow(
-        lambda docs, words: _score_group(docs, words, sizes),
+        lambda docs, values: _score_group(docs, values, tokens, different),
         f"doc_id {id_type}, train boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("doc_id").alias(doc_id), F.col("train").alias(train), "n_tokens", "n_known",
-                         F.lit(sizes[0][0]).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     docs = load(spark, folder, "documents")
     held_out = fold_of(F.col("doc_id"), HELD_OUT_FOLDS) == HELD_OUT_FOLD
-    scored = score_texts(docs.select("doc_id", "text", "lang", (~held_out).alias("train")), kind="lang")
+    scored = score_texts(docs.select("doc_id", "text", (~held_out).alias("train")))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")

@@ -158,13 +158,24 @@ def test_languages(spark, docs, empty):
 
 def test_scores_are_probabilities_of_known_and_new_words(docs, empty):
     rows = docs.withColumn("train", F.col("doc_id") % 4 != 0)
-    found = by_id(lm_score.score_texts(rows, kind="lang"))
+    found = by_id(lm_score.score_texts(rows))
     assert all(r["score"] < 0 and r["n_known"] <= r["n_tokens"] for r in found.values())
     assert found[49]["n_tokens"] == 1
     assert lm_score.score_texts(rows.withColumn("train", F.lit(False))).where("n_known > 0").count() == 0
     assert lm_score.score_texts(empty.withColumn("train", F.lit(True))).count() == 0
 
 
+def test_scores_depend_on_word_order(spark):
+    rng = random.Random(3)
+    line = "the small river runs past the old mill and turns east below the stone bridge".split()
+    rows = [(i, " ".join(line[i % 4:]), True) for i in range(40)]
+    rows += [(100, " ".join(line), False), (101, " ".join(rng.sample(line, len(line))), False), (102, " \n".join(line).upper() + "\n ", False)]
+    found = by_id(lm_score.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")))
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 5
+    assert found[100]["score"] == pytest.approx(found[102]["score"])
+
+
 def test_toxicity_on_unseen_texts(spark, docs, empty):
     rng = random.Random(2)
     # Made-up insults stand for toxic text.
