@@ -1,6 +1,9 @@
 """A folder of report files, with names that Spark's readers would skip."""
 
+from pyspark.sql import functions as F
+
 from cladeworks.jobs.report_files import profile_report_folder
+from cladeworks.sources.files import read_report_folder
 
 # A small report made up for the test.
 REPORT = ("10.0\t10\t10\tU\t0\tunclassified\n90.0\t90\t0\tR\t1\troot\n90.0\t90\t0\tD\t2\t  Bacteria\n"
@@ -20,3 +23,20 @@ def test_folder_of_reports(spark, tmp_path):
     malformed = spark.read.parquet(f"{results}/malformed").collect()
     assert [r["file_name"] for r in malformed] == ["bad.report"]
     assert spark.read.text(f"{results}/cohort_reads.txt").count() == 2
+
+
+def test_long_files_are_read_in_splits(spark, tmp_path):
+    texts = {"long.report": "".join(f"line {i}\r\n\n" for i in range(300)), "short.report": "a\nb",
+             "_hidden.report": "c\n" * 200}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = read_report_folder(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, text in texts.items():
+        found = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"] == name)
+        assert found == list(enumerate(text.removesuffix("\n").split("\n"), 1))
+    assert len({r["task"] for r in rows if r["file_name"] == "long.report"}) > 5
