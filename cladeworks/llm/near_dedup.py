@@ -1,10 +1,9 @@
-"""Near duplicates: a similarity join on word shingles through a MinHash LSH forest.
+"""Near duplicates: a similarity join on word shingles through MinHash bands.
 
-Every distinct text gets one MinHash signature, cut into the paths of several
-prefix trees. The trees are kept as sorted paths. Matching starts from whole paths
-and shortens the shared prefix until a pair at the similarity threshold meets in at
-least one tree with the target probability. Pairs that meet are then compared
-exactly on their shingle sets.
+Every distinct text gets one MinHash signature, cut into bands of equal length. The length
+is the longest at which a pair at the similarity threshold still agrees in at least one
+band with the target probability; it follows from these two numbers, not from the data.
+Pairs that agree in a band are then compared exactly on their shingle sets.
 
 Copies of one text are a single node. Subtrees with many texts are compared in
 blocks of bounded size, and a block reports counts and one link to a root for each
