@@ -11,8 +11,10 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_TEXT = " ⁇ "
 MEMO_STRETCHES = 300_000
 LONG_STRETCH = 100
+NO_PIECE = float("inf")
 
 # The library decodes every byte that is not part of a valid character to a character of its own.
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
@@ -66,34 +69,53 @@ class Vocabulary:
 
     def merge(self, text: str) -> list[int]:
         """Ids of a stretch, from an agenda of adjacent symbol pairs in the order of their scores."""
-        symbols = list(text)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols):
-                pair = symbols[left] + symbols[right]
-                if pair in self.ranks:
-                    heappush(agenda, (self.ranks[pair], left, right, pair))
-
-        for place in range(len(symbols) - 1):
-            offer(place, place + 1)
+        found = []
+        for symbol in self._merge_short(text) if len(text) <= LONG_STRETCH else self._merge_long(text):
+            if symbol in self.ids:
+                found.append(self.ids[symbol])
+            else:
+                found += [self.bytes[b] for b in symbol.encode()]
+        return found
+
+    def _merge_short(self, text: str) -> list[str]:
+        """With an agenda that holds just the present pairs, in the order of the text."""
+        symbols, rank_of = list(text), self.ranks.get
+        agenda = [rank_of(pair, NO_PIECE) for pair in map(add, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != NO_PIECE:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank_of(symbols[i] + symbols[i + 1], NO_PIECE)
+            if i:
+                agenda[i - 1] = rank_of(symbols[i - 1] + symbols[i], NO_PIECE)
+        return symbols
+
+    def _merge_long(self, text: str) -> list[str]:
+        """With a heap as agenda, which is slower for a word but grows well with the length."""
+        symbols, ranks = list(text), self.ranks
+        size = len(symbols)
+        agenda = [(ranks[pair], i, i + 1, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in ranks]
+        heapify(agenda)
+        before, after = [*range(-1, size - 1)], [*range(1, size + 1)]
         while agenda:
             _, left, right, pair = heappop(agenda)
             # An earlier merge may have taken one of the two symbols.
             if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != pair:
                 continue
             symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        found = []
-        for symbol in filter(None, symbols):
-            found += [self.ids[symbol]] if symbol in self.ids else [self.bytes[b] for b in symbol.encode()]
-        return found
+            previous, following = before[left], after[right]
+            after[left] = following
+            if following < size:
+                before[following] = left
+                joined = pair + symbols[following]
+                if joined in ranks:
+                    heappush(agenda, (ranks[joined], left, following, joined))
+            if previous >= 0:
+                joined = symbols[previous] + pair
+                if joined in ranks:
+                    heappush(agenda, (ranks[joined], previous, left, joined))
+        return [symbol for symbol in symbols if symbol]
 
     def merge_all(self, stretches: list[str]) -> dict[str, bytes]:
         """Ids of each stretch as 32-bit integers; raises if the library finds others."""
@@ -103,22 +125,26 @@ class Vocabulary:
         for (stretch, ids), others in zip(found.items(), expected):
             if ids != others and not (self.prefixed and stretch == SPACE):
                 raise ValueError(f"The sentencepiece library encodes {stretch[:50]!r} differently")
-        return {s: np.array(ids, np.int32).tobytes() for s, ids in found.items()}
+        return {s: array("i", ids).tobytes() for s, ids in found.items()}
 
 
 def _encode(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
-    vocabulary, known = Vocabulary(content), {}
+    vocabulary = Vocabulary(content)
+    # Stretches met once, and those met in several slices, which are kept longer.
+    recent: dict[str, bytes] = {}
+    common: dict[str, bytes] = {}
     for batch in text_slices(batches):
         texts = vocabulary.library.normalize(pc.fill_null(batch.column("text"), "").to_pylist())
         parts = [vocabulary.stretches(text) for text in texts]
-        new = set().union(*parts) - known.keys()
-        known |= vocabulary.merge_all(sorted(new))
+        found = set().union(*parts) - common.keys()
+        for stretch in found & recent.keys():
+            common[stretch] = recent.pop(stretch)
+        new = vocabulary.merge_all(sorted(found - common.keys()))
+        known = common | new
         ids = [b"".join(map(known.__getitem__, p)) for p in parts]
-        for stretch in new:
-            if len(stretch) > LONG_STRETCH:
-                del known[stretch]
-        if len(known) > MEMO_STRETCHES:
-            known = {}
+        recent |= {stretch: merged for stretch, merged in new.items() if len(stretch) <= LONG_STRETCH}
+        common = {} if len(common) > MEMO_STRETCHES else common
+        recent = {} if len(recent) > MEMO_STRETCHES else recent
         ends = np.cumsum([0, *map(len, ids)]) // 4
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
