@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cladeworks.llm.frames import load, saved
-from cladeworks.llm.words import mix, owners, split_words, text_bytes, text_slices
+from cladeworks.llm.words import mix, owners, split_words, text_slices
 
-SHARD_BYTES = 4 << 20
+SHARD_SLICES = 6
 LONGEST = 4
 LEAST_COUNT = 30
 ABSORBING_PERCENT = 80
@@ -42,13 +43,13 @@ SEPARATORS = BREAKS | np.isin(np.arange(256), [0x20, 0x09])
 
 
 class Shard(NamedTuple):
-    """Word ids of a shard from 1 on, 0 between pieces and for words that are left out."""
+    """Words of some texts as numbers from 1 on, with a 0 between pieces and for each word that is left out."""
 
-    ids: np.ndarray
-    place: np.ndarray
+    numbers: np.ndarray
     keys: np.ndarray
     languages: pa.Array
     words: pa.Array
+    sizes: pa.Table
 
 
 class PhraseIntervals(NamedTuple):
@@ -58,18 +59,6 @@ class PhraseIntervals(NamedTuple):
     count: np.ndarray
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in text_slices(batches):
-        held.append(batch)
-        size += batch.column("text").nbytes
-        if size >= SHARD_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
 def _passes(keys: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
     """Whether the bitmap holds each key; without a bitmap, all pass."""
     if bitmap is None:
@@ -78,8 +67,8 @@ def _passes(keys: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
     return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _read_shard(batch: pa.RecordBatch, frequent: np.ndarray | None) -> Shard:
-    """Words of the texts as ids; a word of another language is another word."""
+def _read_slice(batch: pa.RecordBatch, frequent: np.ndarray | None) -> Shard:
+    """The words of a slice; a word of another language is another word."""
     words = split_words(batch.column("text"), SEPARATORS, fold_case=True)
     languages = batch.column("lang").dictionary_encode()
     codes = np.array([hash_of(name) for name in languages.dictionary.to_pylist()], np.uint64)
@@ -88,21 +77,30 @@ def _read_shard(batch: pa.RecordBatch, frequent: np.ndarray | None) -> Shard:
     keys = mix(words.hashes * BASE + codes[language]) if len(owner) else words.hashes
     distinct, first, ids = np.unique(keys, return_index=True, return_inverse=True)
     used = _passes(distinct, frequent)
-    numbers = np.cumsum(used) * used
-    data, _ = text_bytes(batch.column("text"))
-    piece = np.cumsum(BREAKS[data])[words.begin] if len(data) else words.begin
+    piece = np.cumsum(BREAKS[words.data])[words.begin] if len(words.data) else words.begin
     # A place for the gap before each piece and each text, and one at the end.
     starts = np.ones(len(ids), bool)
     starts[1:] = (piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1])
-    place = np.arange(len(ids)) + np.cumsum(starts)
-    sequence = np.zeros(len(ids) + int(starts.sum()) + 1, np.int64)
-    sequence[place] = numbers[ids]
-    first = first[used]
-    text = words.data.tobytes()
-    names = pa.array([text[a:b].lower().decode() for a, b in zip(words.begin[first].tolist(), words.end[first].tolist())],
-                     pa.string())
-    return Shard(sequence, place, np.concatenate((np.zeros(1, np.uint64), distinct[used])),
-                 languages.dictionary.take(pa.array(language[first])), names)
+    numbers = np.zeros(len(ids) + int(starts.sum()) + 1, np.int64)
+    numbers[np.arange(len(ids)) + np.cumsum(starts)] = (np.cumsum(used) * used)[ids]
+    text, first = words.data.tobytes(), first[used]
+    names = [text[a:b] for a, b in zip(words.begin[first].tolist(), words.end[first].tolist())]
+    sizes = pa.RecordBatch.from_arrays(
+        [languages.dictionary, pa.array(np.bincount(language, minlength=len(codes)))], ["lang", "n"])
+    return Shard(numbers, distinct[used], languages.dictionary.take(pa.array(language[first])), pa.array(names, pa.binary()), sizes)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None = None) -> Iterator[Shard]:
+    """The texts in shards of ``SHARD_SLICES`` slices."""
+    slices = (_read_slice(batch, frequent) for batch in text_slices(batches))
+    while held := list(islice(slices, SHARD_SLICES)):
+        keys, first, ids = np.unique(np.concatenate([s.keys for s in held]), return_index=True, return_inverse=True)
+        own = np.split(ids + 1, np.cumsum([len(s.keys) for s in held]))
+        numbers = np.concatenate([np.append(0, numbers)[s.numbers] for s, numbers in zip(held, own)])
+        names = pa.concat_arrays([s.words for s in held]).take(pa.array(first))
+        yield Shard(numbers, np.append(np.uint64(0), keys), pa.concat_arrays([s.languages for s in held]).take(pa.array(first)),
+                    pa.array([name.lower() for name in names.to_pylist()], pa.binary()).cast(pa.string()),
+                    pa.Table.from_batches([s.sizes for s in held]))
 
 
 def hash_of(name: str) -> int:
@@ -111,9 +109,9 @@ def hash_of(name: str) -> int:
 
 
 def _phrase_keys(shard: Shard, starts: np.ndarray, size: int) -> np.ndarray:
-    total = shard.keys[shard.ids[starts]]
+    total = shard.keys[shard.numbers[starts]]
     for step in range(1, size):
-        total = mix(total * BASE + shard.keys[shard.ids[starts + step]])
+        total = mix(total * BASE + shard.keys[shard.numbers[starts + step]])
     return total
 
 
@@ -122,7 +120,7 @@ def enumerate_phrases(shard: Shard, longest: int, pairs: np.ndarray | None = Non
 
     With ``pairs``, only phrases whose pairs of neighbouring words all pass that bitmap.
     """
-    ids = shard.ids
+    ids = shard.numbers
     size, base = len(ids), int(ids.max(initial=0)) + 1
     ahead = np.concatenate((ids, np.zeros(longest, np.int64)))
     order = ids * base + ahead[1:size + 1]
@@ -151,31 +149,37 @@ def enumerate_phrases(shard: Shard, longest: int, pairs: np.ndarray | None = Non
         yield PhraseIntervals(suffixes[heads[kept]], counts[kept])
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch], length: int, frequent) -> Iterator[pa.RecordBatch]:
-    words = frequent and np.frombuffer(frequent.value, np.uint8)
-    for batch in _shards(batches):
-        shard = _read_shard(batch, words)
-        *_, phrases = enumerate_phrases(shard, length)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_phrase_keys(shard, phrases.start, length).view(np.int64)), pa.array(phrases.count)], ["key", "n"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in _shards(batches):
+        counts = np.bincount(shard.numbers, minlength=len(shard.keys))[1:]
+        yield pa.RecordBatch.from_arrays([pa.array(shard.keys[1:].view(np.int64)), pa.array(counts)], ["word", "n"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], words) -> Iterator[pa.RecordBatch]:
+    for shard in _shards(batches, np.frombuffer(words.value, np.uint8)):
+        starts = np.flatnonzero((shard.numbers[:-1] > 0) & (shard.numbers[1:] > 0))
+        keys, counts = np.unique(_phrase_keys(shard, starts, 2), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
 
-def _spell(batches: Iterator[pa.RecordBatch], longest: int, frequent, pairs) -> Iterator[pa.RecordBatch]:
-    words, pairs = (np.frombuffer(b.value, np.uint8) for b in (frequent, pairs))
-    for batch in _shards(batches):
-        shard = _read_shard(batch, words)
+def _spell(batches: Iterator[pa.RecordBatch], longest: int, words, pairs) -> Iterator[pa.RecordBatch]:
+    """The phrases of each shard, and as a phrase of no words the number of all words."""
+    words, pairs = (np.frombuffer(b.value, np.uint8) for b in (words, pairs))
+    names = ["lang", "phrase", "size", "n"]
+    for shard in _shards(batches, words):
+        for lang, count in zip(*(shard.sizes.column(c).chunks for c in ("lang", "n"))):
+            yield pa.RecordBatch.from_arrays([lang, pa.array([""] * len(lang)), pa.array([0] * len(lang), pa.int32()), count], names)
         for size, phrases in enumerate(enumerate_phrases(shard, longest, pairs), 1):
-            numbers = [pa.array(shard.ids[phrases.start + step] - 1) for step in range(size)]
+            numbers = [pa.array(shard.numbers[phrases.start + step] - 1) for step in range(size)]
             yield pa.RecordBatch.from_arrays(
                 [shard.languages.take(numbers[0]), pc.binary_join_element_wise(*map(shard.words.take, numbers), " "),
-                 pa.array(np.full(len(phrases.start), size, np.int32)), pa.array(phrases.count)],
-                ["lang", "phrase", "size", "n"])
+                 pa.array(np.full(len(phrases.start), size, np.int32)), pa.array(phrases.count)], names)
 
 
 def _bitmap(keys: DataFrame):
     """The keys as a broadcast bitmap of ``FILTER_BITS`` bits, built from one part per 32,768 bits."""
     # The functions count bits from 1 on.
-    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     whole = bytearray(FILTER_BITS // 8)
@@ -187,18 +191,17 @@ def _bitmap(keys: DataFrame):
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
     """Phrases of one to ``longest`` words that occur ``least`` times or more in a language.
 
-    ``docs`` has columns ``text`` and ``lang`` without nulls. Returns ``lang``, ``phrase``, ``size`` in
-    words and the count ``n``.
+    ``docs`` has columns ``text`` and ``lang`` without nulls. Returns ``lang``, ``phrase``, ``size`` in words and the
+    count ``n``; the empty phrase, of size 0, stands for all words of a language.
     """
-    def frequent(size: int, words=None):
-        keys = docs.mapInArrow(lambda batches: _count_keys(batches, size, words), "key bigint, n bigint")
-        return _bitmap(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    def frequent(counted: DataFrame, key: str):
+        return _bitmap(counted.groupBy(key).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
-    words = frequent(1)
-    pairs = frequent(2, words)
+    words = frequent(docs.mapInArrow(_count_words, "word bigint, n bigint"), "word")
+    pairs = frequent(docs.mapInArrow(lambda batches: _count_pairs(batches, words), "pair bigint, n bigint"), "pair")
     counted = docs.mapInArrow(lambda batches: _spell(batches, longest, words, pairs),
                               "lang string, phrase string, size int, n bigint")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def _part(words: Column, first: int | Column, size: int | Column) -> Column:
@@ -251,19 +254,13 @@ def collocations(docs: DataFrame, limit: int = PHRASES_PER_LANGUAGE, least: int
     """
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{lang}`"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     phrases = saved(frequent_phrases(rows, least))
-    sizes = rows.mapInArrow(_count_words, "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = phrases.where("size = 0").select("lang", "n")
     scored = score_cuts(phrases).join(absorbed_phrases(phrases), ["lang", "phrase"], "left_anti")
     part = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)))
     best = _best(_best(part, ["lang", "part"], limit), ["lang"], limit)
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words = np.diff(split_words(batch.column("text"), SEPARATORS).first)
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(words)], ["lang", "n"])
-
-
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of each language in the documents."""
     return collocations(load(spark, folder, "documents"))

@@ -73,9 +73,9 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_index_intervals():
     batch = pa.RecordBatch.from_pydict({"text": ["a b a b, b a", None, "a b c"], "lang": ["en", "en", "en"]})
-    shard = phrases._read_shard(batch, None)
+    shard, = phrases._shards(iter([batch]))
     names = ["", *shard.words.to_pylist()]
-    found = {" ".join(names[i] for i in shard.ids[start:start + size]): int(n)
+    found = {" ".join(names[i] for i in shard.numbers[start:start + size]): int(n)
              for size, level in enumerate(phrases.enumerate_phrases(shard, 4), 1) for start, n in zip(*level)}
     assert found == {"a": 4, "b": 4, "c": 1, "a b": 3, "b a": 2, "b c": 1, "a b a": 1, "b a b": 1, "a b c": 1, "a b a b": 1}
     nothing = np.zeros(phrases.FILTER_BITS // 8, np.uint8)
