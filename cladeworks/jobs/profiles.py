@@ -112,9 +112,14 @@ def rank_totals_check(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_
     )
 
 
-def write_rank_bundle(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
-    """Store reads, species and cutoff tables partitioned by rank; return the bundle."""
-    out = f"{new_run_dir(spark, 'write_rank_bundle')}/bundle"
+def write_rank_bundle(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_CUTOFF,
+                      results: str | None = None) -> DataFrame:
+    """Store reads, species and cutoff tables partitioned by rank; return the bundle.
+
+    It goes to ``bundle`` in the folder ``results``, where a rerun replaces the whole bundle, or to a new
+    folder if none is given.
+    """
+    out = f"{results or new_run_dir(spark, 'write_rank_bundle')}/bundle"
     PR.write_rank_bundle(PR.profile_taxonomy(_abundance(spark, folder), cutoff), out)
     return PR.read_rank_bundle(spark, out)
 
@@ -151,22 +156,29 @@ def rank_tables_lines(ex, base: str, cutoff: int) -> DataFrame:
     return X.rank_tables_text(families, samples, names)
 
 
-def write_rank_tables(spark: SparkSession, folder: str, base: str = "cohort",
-                      cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
-    """Write the twenty rank tables into one results folder; return their lines."""
-    out = f"{new_run_dir(spark, 'write_rank_tables')}/Results"
+def write_rank_tables(spark: SparkSession, folder: str, base: str = "cohort", cutoff: int = S.DEFAULT_CUTOFF,
+                      results: str | None = None) -> DataFrame:
+    """Write the twenty rank tables into one results folder; return their lines.
+
+    They go to ``Results`` in the folder ``results``, where a rerun replaces tables of the same name, or to a
+    new folder if none is given.
+    """
+    out = f"{results or new_run_dir(spark, 'write_rank_tables')}/Results"
     lines = rank_tables_lines(extraction(spark, folder), base, cutoff)
     X.write_text_tables(lines, out)
     return lines
 
 
-def reports_to_rank_tables(spark: SparkSession, folder: str, base: str = "cohort",
-                           cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
+def reports_to_rank_tables(spark: SparkSession, folder: str, base: str = "cohort", cutoff: int = S.DEFAULT_CUTOFF,
+                           results: str | None = None) -> DataFrame:
     """Whole run: extract the reports, write the extracted tables, then the twenty
-    rank tables; return the lines of the rank tables."""
+    rank tables; return the lines of the rank tables.
+
+    A rerun into the same folder ``results`` replaces them; without one they go to a new folder.
+    """
     from cladeworks.plans.extract import extract_reports as run_extract
 
-    out = new_run_dir(spark, "reports_to_rank_tables")
+    out = results or new_run_dir(spark, "reports_to_rank_tables")
     from cladeworks.sources.landed import read_report_lines
 
     ex = run_extract(spark, read_report_lines(spark, folder), f"{out}/extracted")
