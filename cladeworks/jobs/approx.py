@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cladeworks import schema as S
 from cladeworks.jobs.extraction import extraction
 from cladeworks.jobs.cohort import _with_study, _sheet
 from cladeworks.operators import rollup as R
+from cladeworks.session import checkpoint_root
 
 # HLL sketch size (log2 of the number of buckets): relative error about 1.6%, so
 # 5% is three standard errors; small groups stay in exact list mode.
@@ -45,7 +48,8 @@ def approx_taxon_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     samples that have it; a quantile of the whole cohort falls among the zeros or
     maps to a quantile of the present values.
     """
-    ex = extraction(spark, folder)
+    checkpoint_root(spark)
+    ex = extraction(spark, folder).checkpointed()
     n_cohort = ex.samples.count()
     rows = R.rollup_reads(ex.abundance, "Phylum")
     grid = [i / QUANTILE_GRID for i in range(QUANTILE_GRID + 1)]
@@ -56,10 +60,11 @@ def approx_taxon_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     out = [F.col("Domain"), F.col("Phylum"), F.col("n_samples")]
     zeros = F.lit(n_cohort) - F.col("n_samples")
     for name, q in QUANTILES.items():
-        rank = F.ceil(F.lit(q * n_cohort))
-        inner = (rank - zeros) / F.col("n_samples")
+        rank = math.ceil(round(q * n_cohort, 9))
+        # The middle of the rank, so that rounding does not move it to the next value.
+        inner = (F.lit(rank - 0.5) - zeros) / F.col("n_samples")
         idx = F.least(F.greatest(F.floor(inner * QUANTILE_GRID), F.lit(0)), F.lit(QUANTILE_GRID)).cast("int")
-        value = F.when(rank <= zeros, F.lit(0.0)).otherwise(F.element_at(F.col("sketch"), idx + 1))
+        value = F.when(zeros >= rank, F.lit(0.0)).otherwise(F.element_at(F.col("sketch"), idx + 1))
         out.append(value.cast("double").alias(name))
     return per.select(*out)
 
@@ -82,8 +87,8 @@ def choose_cutoff_for_table_size(spark: SparkSession, folder: str, rank: str = "
     ``kept(c)`` counts taxa whose largest sample reaches ``c``; it drops below
     ``max_taxa`` just above the ``(max_taxa + 1)``-th largest maximum.
     """
-    ab = extraction(spark, folder).abundance
-    rows = R.rollup_reads(ab, rank)
+    checkpoint_root(spark)
+    rows = R.rollup_reads(extraction(spark, folder).abundance, rank).checkpoint()
     flags = R.flag_abundant(rows)
     boundary = flags.orderBy(F.col("max_reads").desc()).offset(max_taxa).limit(1).collect()
     cutoff = int(boundary[0]["max_reads"]) + 1 if boundary else 0

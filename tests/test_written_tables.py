@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from cladeworks.jobs import profiles
+from cladeworks.jobs import approx, profiles
 from cladeworks.jobs.reads_files import reads_file_to_rank_tables
 
 READS_FILE = ("s2\ts1\tDomain\tPhylum\tGenus\r\n"
@@ -72,3 +72,16 @@ def test_summary_and_wide_tables(spark, built_folder):
         "6\t8\t90\t\t100\tR\troot", "\t\t82\t\t\tR1\t  cellular things"]
     wide = profiles.wide_rank_table(spark, built_folder, cutoff=30).orderBy("line_no").collect()
     assert [r["line"] for r in wide] == WIDE_TABLE
+
+
+def test_quantiles_by_nearest_rank(spark, tmp_path):
+    rows = []
+    for share in range(1, 26):
+        lines = ["0\t100\t0\tD\t1\tAlpha", f"0\t{share}\t{share}\tP\t2\t  Beta", f"0\t{100 - share}\t{100 - share}\tP\t3\t  Eta"]
+        rows += [(f"{share}.report", i, line) for i, line in enumerate(lines, 1)]
+    landed = spark.createDataFrame(rows, "file_name string, line_no long, line string").selectExpr("*", "timestamp'2026-01-01' as landed_at")
+    landed.write.parquet(f"{tmp_path}/report_lines.parquet")
+    found = {r["Phylum"]: tuple(round(value, 9) for value in r[2:]) for r in approx.approx_taxon_quantiles(spark, str(tmp_path)).collect()}
+    assert found == {"Beta": (25, 7.0, 13.0, 19.0, 24.0), "Eta": (25, 81.0, 87.0, 93.0, 98.0)}
+    chosen, = approx.choose_cutoff_for_table_size(spark, str(tmp_path), "Phylum", 1).collect()
+    assert (chosen["cutoff"], chosen["n_kept"], chosen["n_other_rows"]) == (26, 1, 25)
