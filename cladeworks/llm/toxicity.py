@@ -3,8 +3,9 @@
 Two zstandard dictionaries are built from labelled passages: both hold the frequent words
 of ordinary text, and one also the text that is typical of toxic passages. Every word is a
 window that is compressed with both. A window is marked if the toxic dictionary saves a
-large enough part of it, and the number of marked windows is turned into a probability
-with passages that were kept apart from the dictionaries.
+large enough part of it, and the number of marked windows is turned into a probability.
+Both thresholds are calibrated on passages that had no part in the dictionaries they are
+scored with: each half of the passages is scored with dictionaries of the other half.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from cladeworks.llm.words import owners, split_words, text_slices
 PASSAGES_PER_LABEL = 2500
 PASSAGE_CHARS = 4000
 COMMON_WORDS = 3000
-TYPICAL_SHARE = 0.02
+# A typical word stands in three toxic passages or more, and in a far larger share of them than of ordinary ones.
+TYPICAL_PASSAGES = 3
 TYPICAL_RATIO = 30
-MARKED_DISTANCE = 0.36
+DISTANCES = np.array([0.3, 0.36, 0.42, 0.48, 0.54])
 MOST_MARKS = 4
 TOXIC_SCORE = 0.7
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 3, 1
@@ -38,11 +40,12 @@ TRAILER = bytes(range(1, 9)) + bytes(range(14, 32))
 
 
 class ToxicityModel(NamedTuple):
-    """The two dictionaries and the probability for each number of marked windows."""
+    """The two dictionaries, the saved part that marks a window, and the probability for each number of marked windows."""
 
     ordinary: bytes
     toxic: bytes
-    chances: tuple[float, ...]
+    distance: float = 0.0
+    chances: tuple[float, ...] = ()
 
 
 class _Distance:
@@ -57,28 +60,38 @@ class _Distance:
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
-        self.known: dict[int, bool] = {}
+        self.known: dict[int, float] = {}
 
-    def marked(self, key: int, word: bytes) -> bool:
+    def of(self, key: int, word: bytes) -> float:
         if key not in self.known:
             if len(self.known) >= MEMO_WORDS:
                 self.known.clear()
             window = b" " + word.lower() + b" " + TRAILER
             ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
-            self.known[key] = ordinary - toxic >= MARKED_DISTANCE * (len(word) + 2)
+            self.known[key] = (ordinary - toxic) / (len(word) + 2)
         return self.known[key]
 
 
-def _count_marks(texts: pa.Array, distance: _Distance) -> np.ndarray:
-    """Number of different marked words in each text."""
+def _count_marks(texts: pa.Array, distance: _Distance, least: np.ndarray) -> np.ndarray:
+    """Number of different words in each text (columns) that save each of the parts ``least`` (rows)."""
     words = split_words(texts, fold_case=True)
     keys, first, where = np.unique(words.hashes, return_index=True, return_inverse=True)
     data = words.data.tobytes()
-    marked = np.array([distance.marked(k, data[a:b]) for k, a, b in zip(
-        keys.tolist(), words.begin[first].tolist(), words.end[first].tolist())], bool)
-    found = np.flatnonzero(marked[where]) if len(keys) else np.zeros(0, int)
+    saved = np.array([distance.of(k, data[a:b]) for k, a, b in zip(
+        keys.tolist(), words.begin[first].tolist(), words.end[first].tolist())], float)
+    found = np.flatnonzero(saved[where] >= least.min()) if len(keys) else np.zeros(0, int)
     pairs = np.unique(np.column_stack((owners(words.first)[found], where[found])), axis=0)
-    return np.bincount(pairs[:, 0], minlength=len(texts))
+    return np.array([np.bincount(pairs[saved[pairs[:, 1]] >= part, 0], minlength=len(texts)) for part in least])
+
+
+def _train(ordinary: list[str], toxic: list[str]) -> ToxicityModel:
+    """Dictionaries of the frequent words of ordinary passages, and of these and what is typical of toxic ones."""
+    usual, hostile = (Counter(w for t in texts for w in set(t.encode().lower().split())) for texts in (ordinary, toxic))
+    common = [w for w, _ in usual.most_common(COMMON_WORDS)][::-1]
+    typical = [w for w, n in sorted(hostile.items(), key=lambda item: (item[1], item[0])) if n >= TYPICAL_PASSAGES
+               and n * len(ordinary) > TYPICAL_RATIO * (usual[w] + 0.5) * len(toxic)]
+    core = b" " + b" ".join(common) + b" "
+    return ToxicityModel(core + b"\0" + TRAILER, core + b" ".join(typical) + b" \0" + TRAILER)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, passages: int = PASSAGES_PER_LABEL) -> ToxicityModel | None:
@@ -96,32 +109,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, passages: int = PASSAGES_PE
     sample = sample.sort_values("doc_id").drop_duplicates("text")
     if sample["toxic"].nunique() < 2:
         return None
-    counts, texts = {}, {}
-    for label, rows in sample.groupby("toxic"):
-        texts[label] = rows["text"].tolist()
-        learned = texts[label][::2]
-        counts[label] = Counter(w for t in learned for w in set(t.encode().lower().split()))
-        counts[label, "texts"] = len(learned)
-    common = [w for w, _ in counts[0].most_common(COMMON_WORDS)][::-1]
-    share = {w: n / counts[1, "texts"] for w, n in counts[1].items()}
-    typical = [w for w in sorted(share, key=lambda w: (share[w], w)) if share[w] >= TYPICAL_SHARE and counts[1][w] > 2
-               and share[w] > TYPICAL_RATIO * (counts[0][w] + 0.5) / counts[0, "texts"]]
-    core = b" " + b" ".join(common) + b" "
-    model = ToxicityModel(core + b"\0" + TRAILER, core + b" ".join(typical) + b" \0" + TRAILER, ())
-    distance, shares = _Distance(model), []
-    for label in (0, 1):
-        kept_apart = texts[label][1::2] or texts[label]
-        marks = _count_marks(pa.array(kept_apart, pa.string()), distance).clip(max=MOST_MARKS)
-        seen = np.bincount(marks, minlength=MOST_MARKS + 1) + 0.5 / (MOST_MARKS + 1)
-        shares.append(sizes[label] * seen / seen.sum())
-    chances = np.maximum.accumulate(shares[1] / (shares[0] + shares[1]))
-    return model._replace(chances=tuple(chances.tolist()))
+    texts = [sample["text"][sample["toxic"] == label].tolist() for label in (0, 1)]
+    marks: list[list[np.ndarray]] = [[], []]
+    for half in (0, 1):
+        # A single passage of a label is in both halves.
+        distance = _Distance(_train(*(t[half::2] or t for t in texts)))
+        for label in (0, 1):
+            marks[label].append(_count_marks(pa.array(texts[label][1 - half::2], pa.string()), distance, DISTANCES))
+    best, chances = -np.inf, np.zeros(MOST_MARKS + 1)
+    for row in range(len(DISTANCES)):
+        seen = [np.bincount(np.concatenate([m[row] for m in marks[label]]).clip(max=MOST_MARKS), minlength=MOST_MARKS + 1)
+                for label in (0, 1)]
+        shares = [sizes[label] * (n + 0.5 / (MOST_MARKS + 1)) / (n.sum() + 0.5) for label, n in enumerate(seen)]
+        chance = np.maximum.accumulate(shares[1] / (shares[0] + shares[1]))
+        fit = (seen[0] * np.log(1 - chance)).sum() + (seen[1] * np.log(chance)).sum()
+        if fit > best:
+            best, distance, chances = fit, float(DISTANCES[row]), chance
+    return _train(*texts)._replace(distance=distance, chances=tuple(chances.tolist()))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     distance, chances = _Distance(model), np.array(model.chances)
     for batch in text_slices(batches):
-        marks = _count_marks(batch.column("text"), distance)
+        marks, = _count_marks(batch.column("text"), distance, np.array([model.distance]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(marks), pa.array(chances[marks.clip(max=MOST_MARKS)])],
             ["doc_id", "marked_words", "score"])
