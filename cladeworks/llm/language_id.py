@@ -21,6 +21,9 @@ ORDER = 3
 PASSAGES_PER_LANGUAGE = 1000
 PASSAGE_CHARS = 2000
 UNKNOWN = "und"
+# Texts of the learned languages take two to three bits a byte, a foreign script or random bytes seven or more.
+MOST_BITS = 6.5
+LEAST_SHARE = 0.5
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -59,9 +62,10 @@ def _score(batches: Iterator[pa.RecordBatch], trees: dict[str, ContextTree]) ->
         known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & (len(trees) > 0)
         best = np.where(known, logs.argmax(axis=0) if len(trees) else 0, len(trees))
         share = 1 / np.power(10.0, logs - logs.max(axis=0)).sum(axis=0) if len(trees) else np.zeros(batch.num_rows)
+        bits = -(logs.max(axis=0) if len(trees) else 0.0) / np.log10(2) / np.maximum(np.diff(offsets), 1)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(names[best], pa.string()), pa.array(np.where(known, share, 0.0))],
-            ["row", "lang_pred", "score"])
+            [batch.column("row"), pa.array(names[best], pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(bits)],
+            ["row", "lang_pred", "score", "bits"])
 
 
 def predict_languages(docs: DataFrame, trees: dict[str, ContextTree], carry: list[str],
@@ -70,19 +74,30 @@ def predict_languages(docs: DataFrame, trees: dict[str, ContextTree], carry: lis
 
     ``score`` is the probability of the language against the other learned ones. A
     text that is null or has no letter, or any text if no language was learned, gets
-    ``und`` and 0. Whole texts are read; ties go to the first language by name.
+    ``und`` and 0. Whole texts are read; ties go to the first language by name. ``bits`` is the code length
+    of the text in that language, in bits a byte.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), content.alias("text"),
                        content.rlike(r"\p{L}").alias("has_letter"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, bits double"
     return rows.mapInArrow(lambda batches: _score(batches, trees), schema)
 
 
-def drop_unknown_languages(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """The documents whose language is recognised with a share of ``min_score`` or more."""
-    scored = predict_languages(docs, fit_languages(docs), docs.columns)
-    return scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
+def keep_languages(docs: DataFrame, trees: dict[str, ContextTree], wanted: list[str] | None = None,
+                   least_share: float = LEAST_SHARE, most_bits: float = MOST_BITS, lang: str = "lang") -> DataFrame:
+    """The documents in one of the ``wanted`` languages, or in any learned one if none are named.
+
+    Texts without a letter, with a language share below ``least_share``, or that take more than ``most_bits`` bits
+    a byte even in their best language are dropped. A null ``lang`` becomes the predicted language; other
+    columns stay as they are, whatever their names.
+    """
+    found = predict_languages(docs, trees, docs.columns).where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share) & (F.col("bits") <= most_bits))
+    if wanted is not None:
+        found = found.where(F.col("lang_pred").isin(wanted))
+    return found.select(*[F.coalesce(F.col(f"row.`{c}`"), F.col("lang_pred")).alias(c) if c == lang else F.col(f"row.`{c}`")
+                          for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

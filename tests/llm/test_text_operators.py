@@ -151,8 +151,8 @@ def test_languages(spark, docs, empty):
     found = by_id(language_id.predict_languages(labelled, trees, ["doc_id"]).select("row.doc_id", "*"))
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
     assert found[90]["lang_pred"] == found[91]["lang_pred"] == "und"
-    assert language_id.drop_unknown_languages(labelled).count() == 61
-    assert language_id.drop_unknown_languages(empty).count() == 0
+    assert language_id.keep_languages(labelled, language_id.fit_languages(labelled)).count() == 61
+    assert language_id.keep_languages(empty, language_id.fit_languages(empty)).count() == 0
     assert language_id.predict_languages(docs, {}, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
 
