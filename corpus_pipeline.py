@@ -1,7 +1,8 @@
 """From raw documents to a training mix.
 
 Each stage takes the documents that the stage before it kept, written as Parquet, and
-applies one operator of ``cladeworks.llm``.
+applies one operator of ``cladeworks.llm``. Null and empty texts go in the first stage, repeated rows in
+the second. Without documents every stage returns an empty table. Additional columns are kept.
 """
 
 from __future__ import annotations
@@ -9,19 +10,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cladeworks.llm.decontaminate import drop_contaminated
 from cladeworks.llm.exact_dedup import drop_copies
 from cladeworks.llm.frames import load
-from cladeworks.llm.language_id import drop_unknown_languages
+from cladeworks.llm.language_id import fit_languages, keep_languages
 from cladeworks.llm.mixing import mixed_documents
 from cladeworks.llm.near_dedup import drop_near_copies
 from cladeworks.session import checkpoint_root
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be recognised."""
-    return drop_unknown_languages(docs)
+    """Documents in one of the languages that ``lang`` names; a null ``lang`` is filled in."""
+    return keep_languages(docs, fit_languages(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +42,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the number of epochs each is used for."""
+    """The documents of the mix, with the number of epochs each is used for in place of any column ``epochs``."""
     mix = mixed_documents(docs).groupBy("doc_id").max("epochs").toDF("mixed_id", "epochs")
-    return docs.join(mix, docs["doc_id"] == mix["mixed_id"]).drop("mixed_id")
+    rows = docs.select(F.struct("*").alias("row")).join(mix, F.col("row.doc_id") == F.col("mixed_id"))
+    return rows.select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "epochs"], "epochs")
 
 
 STAGES = [
