@@ -24,6 +24,8 @@ UNKNOWN = "und"
 # Texts of the learned languages take two to three bits a byte, a foreign script or random bytes seven or more.
 MOST_BITS = 6.5
 LEAST_SHARE = 0.5
+# A few letters say little about a language, so that many bits of each text are free.
+FREE_BITS = 32
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -62,7 +64,8 @@ def _score(batches: Iterator[pa.RecordBatch], trees: dict[str, ContextTree]) ->
         known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & (len(trees) > 0)
         best = np.where(known, logs.argmax(axis=0) if len(trees) else 0, len(trees))
         share = 1 / np.power(10.0, logs - logs.max(axis=0)).sum(axis=0) if len(trees) else np.zeros(batch.num_rows)
-        bits = -(logs.max(axis=0) if len(trees) else 0.0) / np.log10(2) / np.maximum(np.diff(offsets), 1)
+        bits = -(logs.max(axis=0) if len(trees) else np.zeros(batch.num_rows)) / np.log10(2)
+        bits = np.maximum(bits - FREE_BITS, 0) / np.maximum(np.diff(offsets), 1)
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(names[best], pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(bits)],
             ["row", "lang_pred", "score", "bits"])
@@ -75,7 +78,7 @@ def predict_languages(docs: DataFrame, trees: dict[str, ContextTree], carry: lis
     ``score`` is the probability of the language against the other learned ones. A
     text that is null or has no letter, or any text if no language was learned, gets
     ``und`` and 0. Whole texts are read; ties go to the first language by name. ``bits`` is the code length
-    of the text in that language, in bits a byte.
+    of the text in that language beyond the free bits, in bits a byte.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), content.alias("text"),
