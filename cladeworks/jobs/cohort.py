@@ -10,7 +10,9 @@ from cladeworks.jobs.extraction import extraction
 from cladeworks.operators import rollup as R
 from cladeworks.operators.parse import parse_reports
 from cladeworks.plans import extract as E
+from cladeworks.plans.export import number_lines
 from cladeworks.plans.profile_sql import PROFILE_CTES
+from cladeworks.session import checkpoint_root
 from cladeworks.sources import landed as L
 
 RANK_COLS = ", ".join(f'"{r}"' for r in S.RANKS)
@@ -181,7 +183,9 @@ def _cohort_size(ex: E.Extraction) -> int:
 
 def taxon_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     """Per species lineage: samples having it, prevalence, reads and mean share."""
-    ex = extraction(spark, folder)
+    # Kept once, as the samples are counted first.
+    checkpoint_root(spark)
+    ex = extraction(spark, folder).checkpointed()
     n_cohort = _cohort_size(ex)
     rel = R.relative_abundance(ex.abundance).where(F.col("Species") != S.UNASSIGNED)
     per = rel.groupBy(*S.RANKS).agg(
@@ -303,9 +307,8 @@ def late_deliveries(spark: SparkSession, folder: str, days: float = 30) -> DataF
 
 def sample_sheet_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Samples with a delivered report but no sheet row, or a sheet row but no report."""
-    reports = L.scan_reports(L.read_report_lines(spark, folder)).select("sample_id").distinct().withColumn(
-        "has_report", F.lit(True)
-    )
+    files = L.read_report_lines(spark, folder).where(L.is_report_file("file_name")).select("file_name").distinct()
+    reports = files.select(L.report_sample_id("file_name").alias("sample_id"), F.lit(True).alias("has_report"))
     sheet = _sheet(spark, folder).select("sample_id").distinct().withColumn("has_sheet_row", F.lit(True))
     both = reports.join(sheet, "sample_id", "full")
     return both.select(
@@ -334,18 +337,20 @@ def sample_type_species_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_core_taxa(spark: SparkSession, folder: str, min_prev: float = 0.9) -> DataFrame:
     """Genera present in at least ``min_prev`` of the cohort, with their median share."""
-    ex = extraction(spark, folder)
+    # Kept once, as the samples are counted first.
+    checkpoint_root(spark)
+    ex = extraction(spark, folder).checkpointed()
     n_cohort = _cohort_size(ex)
     genus = R.rollup_reads(ex.abundance, "Genus").where(
         (F.col("Genus") != S.UNASSIGNED) & (F.col("reads") > 0)
     )
     names = list(S.prefix("Genus"))
-    per = genus.groupBy(*names).agg(
-        F.count("*").cast("bigint").alias("n_samples"),
-        F.percentile(F.col("pct"), 0.5).alias("median_pct"),
-    )
     prevalence = (F.col("n_samples") / F.lit(n_cohort)).cast("double")
-    return per.where(prevalence >= min_prev).select(
+    core = genus.groupBy(*names).agg(F.count("*").cast("bigint").alias("n_samples")).where(prevalence >= min_prev)
+    # The middle one or two of the shares in order, so that no task holds all shares of a genus.
+    ranked = number_lines(genus.join(core, names).select(*names, "n_samples", "pct"), [F.col("pct")], by=names)
+    middle = F.col("line_no").between(F.floor((F.col("n_samples") + 1) / 2), F.ceil((F.col("n_samples") + 1) / 2))
+    return ranked.where(middle).groupBy(*names, "n_samples").agg(F.avg("pct").alias("median_pct")).select(
         *names, "n_samples", prevalence.alias("prevalence"), "median_pct"
     )
 

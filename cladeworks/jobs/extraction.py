@@ -217,7 +217,7 @@ FROM per_delivery GROUP BY file_name
 """
 
 
-def _lineage_pairs(spark: SparkSession, folder: str, block_size: int = E.DEFAULT_BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
+def _lineage_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Main and sub lines of well-formed reports before the stop, each with its key
     lineage by line order (``Domain``..``Species``) and by indentation
     (``indent_Domain``..), plus the well-formed sample ids."""
@@ -226,9 +226,9 @@ def _lineage_pairs(spark: SparkSession, folder: str, block_size: int = E.DEFAULT
 
     current = L.current_report_lines(_lines(spark, folder))
     bad = E.report_faults(current).where(F.col("bad_line").isNotNull()).select("sample_id")
-    taking = E.scan_report_lines(current, block_size=block_size).where(F.col("counted")).join(
+    taking = E.scan_report_lines(current).where(F.col("counted")).join(
         bad, "sample_id", "left_anti")
-    by_indent = indent_lineage(taking, block_size=block_size)
+    by_indent = indent_lineage(taking)
     taxa = taking.where(F.col("kind").isin(S.KIND_MAIN, S.KIND_SUB)).select(
         "sample_id", "line_no", "code", "rank_idx", F.col("direct_reads").cast("bigint").alias("direct_reads"),
         *key_lineage("rank_idx"))

@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cladeworks import schema as S
-from cladeworks.operators.scan import DEFAULT_BLOCK_LINES
+
+# Lines of a block, which one task follows in Python.
+BLOCK_LINES = 20_000
 
 _N = len(S.RANKS)
 _CHAIN = "array<struct<indent:int,main_rank:int,name:string>>"
@@ -97,7 +99,7 @@ def _resolve(lines: pd.DataFrame, carry: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([out, slots], axis=1)
 
 
-def indent_lineage(lines: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def indent_lineage(lines: DataFrame, block_size: int = BLOCK_LINES) -> DataFrame:
     """``sample_id, line_no, indent_Domain .. indent_Species``: open lineage by
     indentation at each line (``-`` for an empty slot).
 

@@ -13,9 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cladeworks.operators.indent import name_indent
-
-BLOCK_LINES = 20_000
+from cladeworks.operators.indent import BLOCK_LINES, name_indent
 
 _OPEN = pa.list_(pa.struct([("indent", pa.int32()), ("line_no", pa.int64()), ("tax_id", pa.int64())]))
 _OPEN_SQL = "array<struct<indent:int,line_no:bigint,tax_id:bigint>>"
