@@ -1,9 +1,10 @@
 """Secrets in texts: candidate strings, filtered by a random forest.
 
 A candidate is a string of at least sixteen letters, digits and code punctuation with a
-digit in it. Many are harmless: identifiers, numbers, paths. The forest learns from
-labelled findings which ones are, by length, changes between letters and digits, coverage by
-dictionary words, likeness to a path, and the words before the candidate.
+digit in it, or any string that is assigned to a credential word, however short. Many are
+harmless: identifiers, numbers, paths, ordinary words. The forest learns from labelled
+findings which ones are, by length, changes between letters and digits, coverage by dictionary
+words, likeness to a path, and the words before the candidate.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z+/=_.\-]*+[0-9][A-Za-z0-9+/=_.\-]*+"
-SHORTEST = 16
+# Each pattern starts where the last match ended and has two groups: the text since then, and the candidate.
+LONG_STRING = r"(?s)\G(.*?)((?=[A-Za-z0-9+/=_.\-]{16})[A-Za-z+/=_.\-]*+[0-9][A-Za-z0-9+/=_.\-]*+)"
+ASSIGNED = (r"(?s)\G(.*?(?i:token|secret|password|passwd|pwd|key|credential|passphrase)[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?)"
+            r"([^\s\"'`,;<>(){}]{4,})")
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
 TREES = 40
@@ -46,22 +49,27 @@ def common_words(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WOR
 
 
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each different candidate of each document, with the text before its first place.
+    """Every place of every candidate, with the text before it.
 
-    Columns: the identifier, ``secret``, ``at`` (position of its first character) and
-    ``before``. Null and empty texts have no candidates; repeated rows are all reported.
+    Columns: the identifier, ``secret``, ``at`` (position of its first character) and ``before`` (up to
+    ``CONTEXT_CHARS`` characters since the last candidate). Null and empty texts have no candidates; repeated rows are all reported.
     """
-    found = F.array_distinct(F.filter(F.regexp_extract_all(F.col("text"), F.lit(CANDIDATE), F.lit(0)),
-                                      lambda c: F.length(c) >= SHORTEST))
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    rows = rows.withColumn("found", found).where("size(found) > 0")
-    rows = rows.withColumn("found", F.transform("found", lambda c: F.struct(
-        c.alias("secret"), F.instr(F.col("text"), c).alias("at"))))
-    placed = F.transform("found", lambda c: F.struct(
-        c["secret"].alias("secret"), c["at"].alias("at"),
-        F.substring(F.col("text"), F.greatest(c["at"] - CONTEXT_CHARS, F.lit(1)),
-                    F.least(c["at"] - 1, F.lit(CONTEXT_CHARS))).alias("before")))
-    return rows.select("doc_id", F.explode(placed).alias("c")).select(F.col("doc_id").alias(doc_id), "c.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    places = None
+    for pattern in (LONG_STRING, ASSIGNED):
+        found = F.arrays_zip(*[F.regexp_extract_all("text", F.lit(pattern), F.lit(group)).alias(name)
+                               for group, name in ((1, "gap"), (2, "secret"))])
+        # Only lengths are carried on, not the text between candidates.
+        found = rows.select("row", "doc_id", F.posexplode(found).alias("n", "c")).select(
+            "row", "doc_id", "n", "c.secret", F.length("c.gap").alias("gap"), F.length("c.secret").alias("size"),
+            F.right("c.gap", F.lit(CONTEXT_CHARS)).alias("before"))
+        earlier = Window.partitionBy("row").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+        start = F.coalesce(F.sum(F.col("gap") + F.col("size")).over(earlier), F.lit(0)) + F.col("gap") + 1
+        found = found.select("row", "doc_id", start.cast("int").alias("at"), F.struct("size", "secret", "before").alias("c"))
+        places = found if places is None else places.union(found)
+    # A long string that is assigned is found by both patterns.
+    whole = places.groupBy("row", "doc_id", "at").agg(F.max("c").alias("c"))
+    return whole.select(F.col("doc_id").alias(doc_id), "c.secret", "at", "c.before")
 
 
 def _with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
