@@ -95,16 +95,20 @@ def fit_filter(findings: DataFrame, dictionary: list[str]) -> PipelineModel | No
     return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(rows)
 
 
-def scan(docs: DataFrame, model: PipelineModel | None, dictionary: list[str], doc_id: str = "doc_id",
-         text: str = "text") -> DataFrame:
-    """All candidates with ``score``, the share of the forest that takes them for secrets.
+def judge(found: DataFrame, model: PipelineModel | None, dictionary: list[str], doc_id: str = "doc_id") -> DataFrame:
+    """Candidates with ``score``, the share of the forest that takes them for secrets.
 
     ``is_secret`` is set from one half on. Without a model every candidate is reported as a
     secret with a null score.
     """
-    found = find_candidates(docs, doc_id, text)
     columns = [doc_id, "secret", "at", "score", F.coalesce(F.col("score") >= 0.5, F.lit(True)).alias("is_secret")]
     if model is None:
         return found.withColumn("score", F.lit(None).cast("double")).select(*columns)
     scored = model.transform(_with_features(found, dictionary))
     return scored.withColumn("score", vector_to_array("probability")[1]).select(*columns)
+
+
+def scan(docs: DataFrame, model: PipelineModel | None, dictionary: list[str], doc_id: str = "doc_id",
+         text: str = "text") -> DataFrame:
+    """All candidates of the documents, judged by the forest."""
+    return judge(find_candidates(docs, doc_id, text), model, dictionary, doc_id)
