@@ -141,6 +141,20 @@ def test_last_line_of_a_run_that_first_stands_elsewhere(spark):
     assert [found[i]["text"] for i in (1, 2, 3)] == ["p\nq\nx", "r", ""]
 
 
+def test_long_repeats_are_found_as_whole_runs(spark):
+    rng = random.Random(5)
+    fresh = iter(rng.sample(range(10_000), 2_000))
+    lines = {i: [f"line {next(fresh)}" for _ in range(40)] for i in range(6)}
+    lines[3][7:26] = lines[1][12:31]
+    lines[5][0:4] = lines[2][36:40]
+    lines[4][30:40] = lines[4][5:15]
+    rows = [(i, str(i), "\n \n".join(text)) for i, text in lines.items()]
+    prints = line_dedup._line_prints(spark.createDataFrame(rows, "doc_id long, tag string, text string"))
+    covered = {row.run_id: {i for run in row.runs for i in range(run.start, run.stop + 1)}
+               for row in line_dedup._repeated_runs(prints).collect()}
+    assert covered == {3: set(range(7, 26)), 4: set(range(30, 40)), 5: set(range(4))}
+
+
 def test_languages(spark, docs, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(["the", "thing", "there"] if i % 2 else ["der", "ding", "dort"], k=30)),
