@@ -31,7 +31,7 @@ FINGERPRINTS = f"""
                array({", ".join(f"get(prints, i - {k})" for k in range(1, WINDOW))}) as before,
                array({", ".join(f"get(prints, i + {k})" for k in range(1, WINDOW))}) as after), null)), f -> f is not null)
 """
-EQUAL_NEIGHBOURS = "coalesce(nullif(array_position(zip_with({0}, first.{0}, (a, b) -> a <=> b), false), 0), {1}) - 1"
+EQUAL_NEIGHBOURS = "coalesce(nullif(array_position(zip_with({0}, first.{0}, (a, b) -> coalesce(a = b, false)), false), 0), {1}) - 1"
 REMAINING = """
     array_except(sequence(0, size(prints) - 1),
         coalesce(flatten(transform(runs, r -> sequence(r.start, r.stop))), cast(array() as array<int>)))
