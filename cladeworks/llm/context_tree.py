@@ -1,9 +1,11 @@
 """Prediction by partial matching over bytes, with frozen statistics.
 
-A context tree counts which byte follows each context of up to a few bytes. A byte is
-predicted in its longest known context; if it never followed there, an escape is paid
-and the next shorter context predicts it, leaving out the bytes already ruled out. The
-escape estimate is the number of distinct bytes seen in the context (method C).
+A context tree counts which byte follows each context of up to a few bytes. In a
+``ContextTree``, a byte is predicted in its longest known context; if it never followed
+there, an escape is paid and the next shorter context predicts it, leaving out the bytes
+already ruled out. The escape estimate is the number of distinct bytes seen in the context
+(method C). A ``BlendedTree`` passes the escape of every context on to the shorter ones for
+all bytes, so a long context that was seen once or twice is not trusted alone.
 """
 
 from __future__ import annotations
@@ -37,14 +39,9 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class ContextTree:
-    """Counts of byte grams of ``order + 1`` bytes and of all their shorter endings.
+    """Counts of byte grams of ``order + 1`` bytes and of all their shorter endings."""
 
-    A tree can hold a part of all grams, if it holds all that share the last two context
-    bytes. ``pairs`` then gives the grams of two bytes, and their counts, over all parts.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int,
-                 pairs: tuple[np.ndarray, np.ndarray] | None = None):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
         if not len(grams):
             # Keeps every table filled; the byte 0xFF occurs in no UTF-8 text.
             grams, counts = np.array([(1 << 8 * (order + 1)) - 1], np.uint64), np.ones(1)
@@ -52,8 +49,7 @@ class ContextTree:
         self.grams, self.counts, self.contexts, self.totals, self.kinds = [], [], [], [], []
         self.left_totals, self.left_kinds = [], []
         for size in range(order + 1):
-            source, weights = pairs if pairs and len(pairs[0]) and size < 2 else (grams, counts)
-            codes, sums = _summed(source & np.uint64((1 << 8 * (size + 1)) - 1), weights)
+            codes, sums = _summed(grams & np.uint64((1 << 8 * (size + 1)) - 1), counts)
             contexts, owner = np.unique(codes >> BYTE, return_inverse=True)
             kinds = np.bincount(owner, minlength=len(contexts))
             self.grams.append(codes)
@@ -93,3 +89,37 @@ class ContextTree:
             waiting, total, kinds = waiting[~found], total[~found], kinds[~found]
         result[waiting] -= np.log10(257 - len(self.grams[0]))
         return result
+
+
+class BlendedTree:
+    """A part of all byte grams of ``order + 1`` bytes: those that share the last two context bytes.
+
+    A context shorter than ``order`` counts a byte once for each longer context that it
+    followed in, as only those ask it (update exclusion). ``pairs`` gives the grams of two
+    bytes and these counts over all parts. Probabilities of all 256 bytes add up to one.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, pairs: tuple[np.ndarray, np.ndarray],
+                 escape_weight: float = 2.0):
+        levels = [_summed(grams, counts)]
+        for size in range(order - 1, 1, -1):
+            levels.append(np.unique(levels[-1][0] & np.uint64((1 << 8 * (size + 1)) - 1), return_counts=True))
+        levels += [_summed(*pairs), np.unique(pairs[0] & np.uint64(0xFF), return_counts=True)]
+        self.levels = []
+        for size, (codes, sums) in enumerate(reversed(levels)):
+            if len(codes):
+                contexts, owner = np.unique(codes >> BYTE, return_inverse=True)
+                escapes = escape_weight * np.bincount(owner, minlength=len(contexts))
+                self.levels.append((size, codes, sums, contexts, np.bincount(owner, sums, len(contexts)), escapes))
+
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each gram after the bytes before it."""
+        chance = np.full(len(grams), 1 / 256)
+        for size, codes, sums, contexts, totals, escapes in self.levels:
+            wanted = grams & np.uint64((1 << 8 * (size + 1)) - 1)
+            context, known = _find(contexts, wanted >> BYTE)
+            at, found = _find(codes, wanted)
+            escape = escapes[context]
+            blended = (np.where(found, sums[at], 0) + escape * chance) / (totals[context] + escape)
+            chance = np.where(known, blended, chance)
+        return np.log10(chance)

@@ -1,8 +1,8 @@
 """Language-model scores by prediction by partial matching.
 
-A text is predicted byte by byte, each in the contexts of the bytes before it. Contexts run
-over the whole text and across the borders of words, so the order of the words counts. The
-end of a text is a symbol of its own.
+A text is predicted byte by byte, each in all contexts of up to six bytes before it, blended
+by their escape estimates. Contexts run over the whole text and across the borders of words,
+so the order of the words counts. The end of a text is a symbol of its own.
 
 The context tree grows with the corpus and is never held in one place. Byte grams are coded
 in parts that share their last two context bytes, and groups of documents fetch the codes of
@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cladeworks.llm.context_tree import ContextTree, byte_grams
+from cladeworks.llm.context_tree import BlendedTree, byte_grams
 from cladeworks.llm.frames import fold_of, load, saved
 from cladeworks.llm.words import BASE, SPACES, owners, split_words, text_bytes, text_slices
 
-ORDER = 5
+ORDER = 6
 GROUP_BYTES = 16 << 20
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
@@ -82,7 +82,7 @@ def _code_grams(batches: Iterator[pa.RecordBatch], pairs: tuple[np.ndarray, np.n
     if parts:
         grams, counts = (np.concatenate(column) for column in zip(*parts))
         seen = counts > 0
-        tree = ContextTree(grams[seen], counts[seen].astype(float), ORDER, pairs)
+        tree = BlendedTree(grams[seen], counts[seen].astype(float), ORDER, pairs)
         yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(tree.log10(grams))],
                                          ["key", "value"])
 
@@ -149,8 +149,9 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
                    .groupBy("key").agg(F.sum("n").alias("n")))
     grams, words = counts.where("key >= 0"), counts.where("key < 0")
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    # At most 65,536 pairs of bytes.
-    pairs = grams.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    # At most 65,536 pairs of bytes, each with the number of different bytes before it.
+    triples = grams.where("n > 0").select(F.col("key").bitwiseAND(0xFFFFFF).alias("triple")).distinct()
+    pairs = triples.groupBy(F.col("triple").bitwiseAND(0xFFFF).alias("pair")).agg(F.count(F.lit(1)).alias("n")).toPandas()
     pairs = pairs["pair"].to_numpy().astype(np.uint64), pairs["n"].to_numpy().astype(float)
     family = F.shiftright("key", 8).bitwiseAND(0xFFFF)
     values = grams.repartition(family).mapInArrow(lambda batches: _code_grams(batches, pairs), "key bigint, value double")

@@ -6,11 +6,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cladeworks.llm import (decontaminate, exact_dedup, language_id, line_dedup, lm_score, mixing, near_dedup,
                             secret_scan, substring_dedup, toxicity)
+from cladeworks.llm.context_tree import BlendedTree, byte_grams
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, part string, row string, n long"
 
@@ -179,6 +181,31 @@ def test_scores_are_probabilities_of_known_and_new_words(docs, empty):
     assert lm_score.score_texts(empty.withColumn("train", F.lit(True))).count() == 0
 
 
+def test_chances_of_all_bytes_add_up_to_one():
+    rng = np.random.default_rng(4)
+    data = rng.choice(np.frombuffer(b"aabbbc d", np.uint8), 500)
+    grams, counts = np.unique(byte_grams(data, np.array([0, 500]), 3), return_counts=True)
+    triples = np.unique(grams & np.uint64(0xFFFFFF))
+    pairs, before = np.unique(triples & np.uint64(0xFFFF), return_counts=True)
+    for family in np.unique(grams >> np.uint64(8) & np.uint64(0xFFFF)):
+        part = grams >> np.uint64(8) & np.uint64(0xFFFF) == family
+        tree = BlendedTree(grams[part], counts[part].astype(float), 3, (pairs, before.astype(float)))
+        for first in (ord("a"), ord("x")):
+            every = np.arange(256, dtype=np.uint64) | family << np.uint64(8) | np.uint64(first << 24)
+            assert (10 ** tree.log10(every)).sum() == pytest.approx(1)
+    nothing = np.zeros(0, np.uint64), np.zeros(0)
+    assert BlendedTree(*nothing, 3, nothing).log10(grams) == pytest.approx(np.log10(1 / 256))
+
+
+def test_scores_of_phrases_are_above_the_word_counts(spark):
+    """On unseen texts of the same kind, contexts predict more than how often words occur."""
+    rng = random.Random(9)
+    phrases = ["the old mill by the river", "rain fell on the grey hills", "she closed the wooden gate", "bread and salt on the table"]
+    rows = [(i, " ".join(rng.choices(phrases, k=8)), i % 5 > 0) for i in range(200)]
+    found = lm_score.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).where("not train")
+    assert found.count() == found.where("score > base_score / 2").count() == 40
+
+
 def test_scores_depend_on_word_order(spark):
     rng = random.Random(3)
     line = "the small river runs past the old mill and turns east below the stone bridge".split()
