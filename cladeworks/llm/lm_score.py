@@ -1,6 +1,6 @@
 """Language-model scores by prediction by partial matching.
 
-A text is predicted byte by byte, each in all contexts of up to six bytes before it, blended
+A text is predicted byte by byte, each in all contexts of up to five bytes before it, blended
 by their escape estimates. Contexts run over the whole text and across the borders of words,
 so the order of the words counts. The end of a text is a symbol of its own.
 
@@ -23,7 +23,7 @@ from cladeworks.llm.context_tree import BlendedTree, byte_grams
 from cladeworks.llm.frames import fold_of, load, saved
 from cladeworks.llm.words import BASE, SPACES, owners, split_words, text_bytes, text_slices
 
-ORDER = 6
+ORDER = 5
 GROUP_BYTES = 16 << 20
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
