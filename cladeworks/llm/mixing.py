@@ -17,7 +17,8 @@ LEVELS = ["domain", "lang", "source"]
 MAX_EPOCHS = 4
 SEED = 17
 BULK_SHARE = 0.1
-BULK_WEIGHTS = {"domain": {"bulk": 1.0, "curated": 3.0}}
+LONG_WORDS = 500
+DOMAIN_WEIGHTS = {"domain": {"bulk": 1.0, "short": 1.0, "long": 2.0}}
 DOCS_PER_SLOT = 2000
 
 
@@ -93,7 +94,11 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str,
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """Documents sized in words, with sources of over a tenth of all words as the ``bulk`` domain."""
+    """Documents sized in words, with their domain.
+
+    Sources of over a tenth of all words are the ``bulk`` domain; documents of the others are
+    ``long`` from 500 words on, else ``short``.
+    """
     sized = saved(docs.select("doc_id", "lang", "source", F.regexp_count(
         F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).alias("n_tokens")))
     sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
@@ -101,16 +106,18 @@ def with_domain(docs: DataFrame) -> DataFrame:
     bulk = sources.crossJoin(F.broadcast(total)).where(F.col("tokens") > BULK_SHARE * F.col("total"))
     bulk = bulk.select(F.col("source").alias("bulk_source"))
     return (sized.join(bulk, sized["source"].eqNullSafe(bulk["bulk_source"]), "left")
-            .withColumn("domain", F.when(F.col("bulk_source").isNotNull(), "bulk").otherwise("curated"))
+            .withColumn("domain", F.when(F.col("bulk_source").isNotNull(), "bulk")
+                        .when(F.col("n_tokens") >= LONG_WORDS, "long").otherwise("short"))
             .drop("bulk_source"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Identifier, domain, language, source, size and epochs of the documents of the mix.
 
-    The mix has as many words as ``docs``, a quarter of them from bulk sources.
+    The mix has as many words as ``docs``: a quarter from bulk sources, if there are any, and of
+    the others two thirds from long documents.
     """
-    return mix_sources(with_domain(docs), LEVELS, BULK_WEIGHTS, F.sum("n_tokens"))
+    return mix_sources(with_domain(docs), LEVELS, DOMAIN_WEIGHTS, F.sum("n_tokens"))
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:

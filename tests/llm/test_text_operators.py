@@ -242,6 +242,27 @@ def test_mix_follows_weights(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("budget, expected", [
+    # What x lacks in the new domain goes to y, and what the first source of y lacks to the second.
+    (12_000, {"old x s1": 1500, "old x s2": 1500, "new x s1": 1000, "new y s1": 500, "new y s2": 7500}),
+    # The whole new domain lacks tokens, so the old one gets them.
+    (40_000, {"old x s1": 9250, "old x s2": 9250, "new x s1": 1000, "new y s1": 500, "new y s2": 20_000})])
+def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
+    supply = {"old x s1": 10_000, "old x s2": 10_000, "new x s1": 1000, "new y s1": 500, "new y s2": 20_000}
+    rows = [(n, *leaf.split(), 10) for leaf, tokens in supply.items() for n in range(tokens // 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, lang string, source string, n_tokens long")
+    mix = mixing.mix_sources(docs, mixing.LEVELS, {"domain": {"old": 1.0, "new": 3.0}}, F.lit(budget), max_epochs=1)
+    found = mix.groupBy(F.concat_ws(" ", *mixing.LEVELS).alias("leaf")).agg(F.sum(F.col("n_tokens") * F.col("epochs")).alias("n"))
+    assert {r["leaf"]: r["n"] for r in found.collect()} == pytest.approx(expected, abs=10)
+
+
+def test_mix_of_long_and_short_documents(spark):
+    rows = [(i, " ".join(["word"] * (600 if i % 7 == 0 else 100)), "en", f"s{i % 20}") for i in range(1400)]
+    mix = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    words = {r["domain"]: r["n"] for r in mix.groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("epochs")).alias("n")).collect()}
+    assert words == pytest.approx({"long": 160_000, "short": 80_000}, rel=0.05)
+
+
 def test_secrets(spark, docs, empty):
     rng = random.Random(3)
     # Made-up credentials and order numbers.
