@@ -56,3 +56,7 @@ def test_long_part_files_are_read_in_splits(spark, tmp_path):
             (part * 500 + i + 1, f"{part} {i}") for part in range(2) for i in range(500)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_adjusted_p_needs_no_search_at_each_row(spark, built_folder):
+    assert "currentrow$(), unboundedfollowing" not in plan_of(comparison.differential_genera(spark, built_folder)).lower()
