@@ -58,5 +58,18 @@ def test_long_part_files_are_read_in_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_lines_are_kept_without_their_empty_fields(spark, built_folder):
+    def kept() -> int:
+        root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(file.stat().st_size for file in root.rglob("*") if file.is_file())
+
+    found = extraction(spark, built_folder).checkpointed()
+    samples = [*export.cohort_sample_names(found.samples), *[f"z{i}" for i in range(200_000)]]
+    before = kept()
+    lines = export.abundance_matrix_lines(found, samples)
+    assert kept() - before < 200_000
+    assert {len(r["line"].split("\t")) for r in lines.collect()} == {len(samples) + 7}
+
+
 def test_adjusted_p_needs_no_search_at_each_row(spark, built_folder):
     assert "currentrow$(), unboundedfollowing" not in plan_of(comparison.differential_genera(spark, built_folder)).lower()
