@@ -10,6 +10,7 @@ import pytest
 
 from cladeworks.jobs import comparison, ordination
 from cladeworks.jobs.extraction import extraction
+from cladeworks.operators import pairs
 from cladeworks.plans import export
 from cladeworks.sources.files import read_text_table
 from cladeworks.sources.matrix import read_abundance_tables
@@ -73,3 +74,13 @@ def test_lines_are_kept_without_their_empty_fields(spark, built_folder):
 
 def test_adjusted_p_needs_no_search_at_each_row(spark, built_folder):
     assert "currentrow$(), unboundedfollowing" not in plan_of(comparison.differential_genera(spark, built_folder)).lower()
+
+
+def test_pairs_of_several_blocks(spark, profiles, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 3)
+    cells = as_cells(spark, profiles)
+    found = pairs.pair_totals(cells.select("sample_id").distinct(), cells, "sample_id", np.minimum).collect()
+    assert {(r["sample_id_a"], r["sample_id_b"]): (r["total"], r["common"]) for r in found} == {
+        (a, b): (brute_force(profiles[a], profiles[b]), len(profiles[a].keys() & profiles[b].keys()))
+        for a in profiles for b in profiles if a < b}
+    assert len(found) == 66
