@@ -84,3 +84,11 @@ def test_pairs_of_several_blocks(spark, profiles, monkeypatch):
         (a, b): (brute_force(profiles[a], profiles[b]), len(profiles[a].keys() & profiles[b].keys()))
         for a in profiles for b in profiles if a < b}
     assert len(found) == 66
+
+
+def test_nearest_items_include_those_that_share_nothing(spark, profiles):
+    cells = as_cells(spark, profiles)
+    found = pairs.nearest_items(cells.where("sample_id in ('03', '07')"), cells, "sample_id", np.minimum, 4).collect()
+    for item in ("03", "07"):
+        best = sorted(((-brute_force(profiles[item], row), other) for other, row in profiles.items()))[:4]
+        assert [(-r["total"], r["sample_id_b"]) for r in sorted(found, key=lambda r: r["position"]) if r["sample_id_a"] == item] == best
