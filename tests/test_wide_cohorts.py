@@ -92,3 +92,14 @@ def test_nearest_items_include_those_that_share_nothing(spark, profiles):
     for item in ("03", "07"):
         best = sorted(((-brute_force(profiles[item], row), other) for other, row in profiles.items()))[:4]
         assert [(-r["total"], r["sample_id_b"]) for r in sorted(found, key=lambda r: r["position"]) if r["sample_id_a"] == item] == best
+
+
+def test_effects_are_added_up_in_many_tasks(spark, built_folder):
+    assert re.search(r"RepartitionByExpression \[factor#\d+, genus#\d+\], \d+", plan_of(ordination.factor_effects(spark, built_folder)))
+
+
+def test_reassigned_values_are_the_same_for_all_places_and_for_some():
+    counts, places = (3, 5, 2), np.array([0, 4, 9])
+    some = ordination._reassigned_values(np.cumsum(counts), np.arange(ordination.REASSIGNMENTS), places)
+    kept = ordination._all_reassigned_values(counts)
+    assert (kept[:, places] == some).all() and (np.sort(kept, axis=1) == np.repeat([0, 1, 2], counts)).all()
