@@ -13,7 +13,7 @@ from cladeworks.jobs.taxa import _well_formed_nodes
 from cladeworks.operators import rollup as R
 from cladeworks.operators.indent import name_indent
 from cladeworks.operators.outline import BLOCK_LINES, outline
-from cladeworks.plans.export import write_text_tables
+from cladeworks.plans.export import TextTable, write_text_tables
 from cladeworks.session import checkpoint_root, new_run_dir
 
 HOST = "Nucleata"
@@ -66,7 +66,7 @@ def reports_without_clade(spark: SparkSession, folder: str, taxon: str = HOST, r
     out = results or new_run_dir(spark, "reports_without_clade")
     nodes = _well_formed_nodes(spark, folder).where("n_fields >= 6 and clade_reads is not null and direct_reads is not null")
     lines, removed = remove_clade(nodes, taxon)
-    write_text_tables(report_text(lines), f"{out}/reports")
+    write_text_tables(TextTable(report_text(lines), F.col("line")), f"{out}/reports")
     removed.groupBy("sample_id").agg(F.sum("clade_reads").alias("removed_reads")).write.mode("overwrite").parquet(f"{out}/removed")
     return lines
 

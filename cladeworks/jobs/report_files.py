@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cladeworks import schema as S
-from cladeworks.jobs.profiles import rank_tables_lines
+from cladeworks.jobs.profiles import rank_tables
 from cladeworks.plans import export as X
 from cladeworks.plans.extract import extract
 from cladeworks.plans.profile import READS_COLUMNS, profile_taxonomy
@@ -23,8 +23,8 @@ def profile_report_folder(spark: SparkSession, path: str, results: str | None =
     """
     out = results or new_run_dir(spark, "profile_report_folder")
     found = extract(read_report_folder(spark, path)).checkpointed()
-    X.write_text_table(X.abundance_matrix_lines(found), f"{out}/{base}_reads.txt")
-    X.write_text_table(X.summary_matrix_lines(found), f"{out}/{base}_classified.txt")
-    X.write_text_tables(rank_tables_lines(found, f"{base}_reads", cutoff), f"{out}/Results")
+    X.write_text_table(X.abundance_matrix(found), f"{out}/{base}_reads.txt")
+    X.write_text_table(X.summary_matrix(found), f"{out}/{base}_classified.txt")
+    X.write_text_tables(rank_tables(found, f"{base}_reads", cutoff), f"{out}/Results")
     found.malformed.write.mode("overwrite").parquet(f"{out}/malformed")
     return profile_taxonomy(found.abundance, cutoff).reads.select(*READS_COLUMNS)

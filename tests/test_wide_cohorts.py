@@ -72,6 +72,18 @@ def test_lines_are_kept_without_their_empty_fields(spark, built_folder):
     assert {len(r["line"].split("\t")) for r in lines.collect()} == {len(samples) + 7}
 
 
+def test_wide_tables_take_little_room(spark, built_folder, tmp_path):
+    found = extraction(spark, built_folder).checkpointed()
+    samples = [*export.cohort_sample_names(found.samples), *[f"z{i}" for i in range(100_000)]]
+    table = export.abundance_matrix(found, samples)
+    export.write_text_table(table, str(tmp_path / "wide"))
+    lines = [r["line"] for r in table.lines.orderBy("line_no").collect()]
+    assert [r["line"] for r in read_text_table(spark, str(tmp_path / "wide")).orderBy("line_no").collect()] == lines
+    # The header has the names of all samples; what is left of the data is small.
+    assert sum(part.stat().st_size for part in (tmp_path / "wide").glob("part-*")) < len(lines[0])
+    assert sum(map(len, lines[1:])) > 400_000
+
+
 def test_adjusted_p_needs_no_search_at_each_row(spark, built_folder):
     assert "currentrow$(), unboundedfollowing" not in plan_of(comparison.differential_genera(spark, built_folder)).lower()
 
