@@ -12,7 +12,7 @@ from cladeworks.operators.parse import parse_reports
 from cladeworks.plans import extract as E
 from cladeworks.plans.export import number_lines
 from cladeworks.plans.profile_sql import PROFILE_CTES
-from cladeworks.session import checkpoint_root
+from cladeworks.session import checkpoint_root, stored
 from cladeworks.sources import landed as L
 
 RANK_COLS = ", ".join(f'"{r}"' for r in S.RANKS)
@@ -358,7 +358,8 @@ def cohort_core_taxa(spark: SparkSession, folder: str, min_prev: float = 0.9) ->
 def genus_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Bray-Curtis change of each sample's genus shares from the previous sample
     collected at the same site."""
-    genus = R.rollup_reads(extraction(spark, folder).abundance, "Genus")
+    # Each sample is read twice, as itself and as the previous one.
+    genus = stored(R.rollup_reads(extraction(spark, folder).checkpointed().abundance, "Genus"))
     sheet = _sheet(spark, folder).where(F.col("site").isNotNull() & F.col("collected_at").isNotNull())
     w = Window.partitionBy("site").orderBy("collected_at", "sample_id")
     pairs = sheet.select("sample_id", "site", F.lag("sample_id").over(w).alias("previous_id")).where(

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cladeworks.jobs import comparison, ordination
+from cladeworks.jobs import cohort, comparison, ordination
 from cladeworks.jobs import profiles as rank_jobs
 from cladeworks.jobs.extraction import extraction
 from cladeworks.operators import pairs
@@ -85,7 +85,7 @@ def test_wide_tables_take_little_room(spark, built_folder, tmp_path):
     assert sum(map(len, lines[1:])) > 400_000
 
 
-@pytest.mark.parametrize("job", [rank_jobs.rank_totals_check, rank_jobs.wide_rank_table])
+@pytest.mark.parametrize("job", [rank_jobs.rank_totals_check, rank_jobs.wide_rank_table, cohort.genus_profile_changes])
 def test_reports_are_extracted_once(spark, built_folder, job):
     # What is left to do starts from stored rows, not from the lines of the reports.
     assert "clade_reads" not in plan_of(job(spark, built_folder))
