@@ -11,7 +11,7 @@ from cladeworks.operators import rollup as R
 from cladeworks.plans import export as X
 from cladeworks.plans import profile as PR
 from cladeworks.plans.profile_sql import PROFILE_CTES, RANK_COLS
-from cladeworks.session import new_run_dir
+from cladeworks.session import new_run_dir, stored
 
 DEFAULT_RANK = "Genus"
 TABLE_RANK = "Phylum"
@@ -324,10 +324,10 @@ def study_rank_tables(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_
     were their own folder; written as one bundle per study."""
     from cladeworks.jobs.cohort import _sheet, _with_study
 
-    ab = _with_study(_abundance(spark, folder), _sheet(spark, folder))
+    ab = _with_study(extraction(spark, folder).checkpointed().abundance, _sheet(spark, folder))
     keys = ("study", "sample_id")
     rolled = R.with_pct(R.rank_rollup(ab, S.RANKS, by=keys), R.sample_totals(ab, keys), keys).drop("pct")
-    rolled = rolled.checkpoint(eager=True)
+    rolled = stored(rolled)
     none_long, none_flag = F.lit(None).cast("bigint"), F.lit(None).cast("boolean")
     reads = rolled.select(
         "study", F.lit(S.FAMILY_READS).alias("family"), "rank", *S.RANKS, "sample_id", "reads",
@@ -343,11 +343,11 @@ def study_rank_tables(spark: SparkSession, folder: str, cutoff: int = S.DEFAULT_
     out = f"{new_run_dir(spark, 'study_rank_tables')}/bundles"
     # Column names resolve case-insensitively, so the family column can't be
     # called like the rank Family.
-    stored = bundle.toDF("study", "table_family", "rank", *S.RANKS, "sample_id", "reads", "pct",
-                         "n_species", "is_other")
-    stored.write.mode("overwrite").partitionBy("study", "table_family", "rank").parquet(out)
+    named = bundle.toDF("study", "table_family", "rank", *S.RANKS, "sample_id", "reads", "pct",
+                        "n_species", "is_other")
+    named.write.mode("overwrite").partitionBy("study", "table_family", "rank").parquet(out)
     # The schema keeps study names such as 007 as text.
-    return spark.read.schema(stored.schema).parquet(out).select(*stored.columns)
+    return spark.read.schema(named.schema).parquet(out).select(*named.columns)
 
 
 def abundance_round_trip(spark: SparkSession, folder: str) -> DataFrame:
