@@ -2,8 +2,8 @@
 
 A table is a Parquet dataset partitioned by ``bucket = pmod(xxhash64(key), n)``.
 Replacing the rows of some samples rewrites only the buckets that hold them: the
-surviving rows of those buckets plus the new rows are materialised in the
-checkpoint folder, then written with dynamic partition overwrite. Every rewritten
+surviving rows of those buckets plus the new rows are stored beside the
+checkpoints, then written with dynamic partition overwrite. Every rewritten
 bucket gets one marker row without a key, so a bucket that loses its last row is
 overwritten too; readers skip the markers. Other buckets are untouched, and applying
 the same replacement twice gives the same table.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cladeworks.session import checkpoint_root
+from cladeworks.session import stored
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
@@ -62,7 +62,6 @@ class KeyedStore:
         if not self.exists():
             self.create(rows)
             return
-        checkpoint_root(self.spark)
         touched = keys.select(self.key).distinct().withColumn(BUCKET, self._bucket(F.col(self.key)))
         buckets = touched.select(BUCKET).distinct()
         current = self.spark.read.parquet(self.path)
@@ -72,7 +71,6 @@ class KeyedStore:
             .select(*current.columns)
         )
         fresh = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
-        merged = (kept.unionByName(fresh.select(*kept.columns))
-                  .unionByName(buckets, allowMissingColumns=True).checkpoint(eager=True))
+        merged = stored(kept.unionByName(fresh.select(*kept.columns)).unionByName(buckets, allowMissingColumns=True))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
