@@ -12,7 +12,7 @@ from cladeworks.jobs import cohort, comparison, ordination
 from cladeworks.jobs import profiles as rank_jobs
 from cladeworks.jobs.extraction import extraction
 from cladeworks.operators import pairs
-from cladeworks.plans import export
+from cladeworks.plans import export, profile
 from cladeworks.sources.files import read_text_table
 from cladeworks.sources.matrix import read_abundance_tables
 
@@ -91,6 +91,14 @@ def test_reports_are_extracted_once(spark, built_folder, job):
     assert "clade_reads" not in plan_of(job(spark, built_folder))
 
 
+def test_a_rank_table_needs_no_other_rank(spark, built_folder, monkeypatch):
+    summed = []
+    rollup = profile.rank_rollup
+    monkeypatch.setattr(profile, "rank_rollup", lambda abundance, ranks: summed.append(list(ranks)) or rollup(abundance, ranks))
+    assert rank_jobs.wide_rank_table(spark, built_folder, rank="Class").count() > 1
+    assert summed == [["Class"]]
+
+
 def test_adjusted_p_needs_no_search_at_each_row(spark, built_folder):
     assert "currentrow$(), unboundedfollowing" not in plan_of(comparison.differential_genera(spark, built_folder)).lower()
 
