@@ -9,7 +9,7 @@ from cladeworks import schema as S
 from cladeworks.operators import parse as P
 from cladeworks.plans import extract as E
 from cladeworks.plans.extract_sql import EXTRACTED_CTES
-from cladeworks.session import new_run_dir
+from cladeworks.session import new_run_dir, stored
 from cladeworks.sources import landed as L
 
 RANK_COLS = ", ".join(f'"{r}"' for r in S.RANKS)
@@ -225,9 +225,11 @@ def _lineage_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     from cladeworks.operators.lineage import key_lineage
 
     current = L.current_report_lines(_lines(spark, folder))
-    bad = E.report_faults(current).where(F.col("bad_line").isNotNull()).select("sample_id")
-    taking = E.scan_report_lines(current).where(F.col("counted")).join(
-        bad, "sample_id", "left_anti")
+    # Kept once: the lineages by order, those by indentation and the faults all come from these lines.
+    counted = stored(E.scan_report_lines(current).where(F.col("counted")).select(
+        "sample_id", "line_no", "code", "kind", "rank_idx", "direct_reads", "name", "raw_name", "reason", *S.RANKS))
+    bad = counted.where(F.col("reason").isNotNull()).select("sample_id").distinct()
+    taking = counted.join(bad, "sample_id", "left_anti")
     by_indent = indent_lineage(taking)
     taxa = taking.where(F.col("kind").isin(S.KIND_MAIN, S.KIND_SUB)).select(
         "sample_id", "line_no", "code", "rank_idx", F.col("direct_reads").cast("bigint").alias("direct_reads"),

@@ -16,17 +16,24 @@ processed in three levels:
    with the block's own end chain pushed on top;
 3. per block again, the stack algorithm started from the carried stack.
 
+Most reports are one block and carry nothing; the first two levels read only the others. The third
+follows all blocks of a task one after another, as one call for each would take longer than its lines.
+
 No step holds more than one block of lines, so a report holding a large share of
 all lines is still spread over ``lines / block_size`` tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cladeworks import schema as S
+from cladeworks.operators.scan import in_long_groups
 
 # Lines of a block, which one task follows in Python.
 BLOCK_LINES = 20_000
@@ -85,18 +92,25 @@ def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"sample_id": pdf["sample_id"], "block": pdf["block"], "carry": carries})
 
 
-def _resolve(lines: pd.DataFrame, carry: pd.DataFrame) -> pd.DataFrame:
-    lines = _ordered(lines)
-    stack = []
-    if len(carry):
-        stack = [(int(e["indent"]), list(e["slots"])) for e in carry["carry"].iloc[0]]
-    rows = []
-    for indent, kind, rank_idx, name in zip(lines["indent"], lines["kind"], lines["rank_idx"], lines["name"]):
-        rows.append(_push(stack, int(indent), _main_rank(kind, rank_idx), name))
-    out = lines[["sample_id", "line_no"]].reset_index(drop=True)
-    slots = pd.DataFrame(rows, columns=[f"indent_{r}" for r in S.RANKS]) if rows else pd.DataFrame(
-        columns=[f"indent_{r}" for r in S.RANKS])
-    return pd.concat([out, slots], axis=1)
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slots of lines sorted by block and line; a row with a ``carry`` comes before the lines of its block."""
+    columns = ["sample_id", "block", "line_no", "indent", "kind", "rank_idx", "name", "carry"]
+    current, latest, stack = None, None, []
+    for lines in batches:
+        samples, numbers, slots = [], [], []
+        for sample, block, line_no, indent, kind, rank_idx, name, carry in zip(*(lines.column(c).to_pylist() for c in columns)):
+            if (sample, block) != current:
+                current, latest, stack = (sample, block), None, []
+            if carry is not None:
+                stack = [(e["indent"], e["slots"]) for e in carry]
+            elif line_no != latest:
+                latest = line_no
+                samples.append(sample)
+                numbers.append(line_no)
+                slots.append(_push(stack, indent, _main_rank(kind, rank_idx), name))
+        by_rank = zip(*slots) if slots else [[]] * _N
+        yield pa.record_batch([pa.array(samples, pa.string()), pa.array(numbers, pa.int64()), *(pa.array(names, pa.string()) for names in by_rank)],
+                              names=["sample_id", "line_no", *(f"indent_{r}" for r in S.RANKS)])
 
 
 def indent_lineage(lines: DataFrame, block_size: int = BLOCK_LINES) -> DataFrame:
@@ -111,13 +125,16 @@ def indent_lineage(lines: DataFrame, block_size: int = BLOCK_LINES) -> DataFrame
         "sample_id", "line_no", "kind", "rank_idx", "name", name_indent().alias("indent"),
         F.floor(F.col("line_no") / F.lit(block_size)).cast("long").alias("block"),
     )
-    summaries = staged.groupBy("sample_id", "block").applyInPandas(
+    summaries = staged.where(in_long_groups(staged, "sample_id", F.col("block"))).groupBy("sample_id", "block").applyInPandas(
         _summarize, f"sample_id string, block long, min_indent int, chain {_CHAIN}")
     carries = summaries.groupBy("sample_id").applyInPandas(
         _fold, f"sample_id string, block long, carry {_CARRY}")
+    # The row of a carried stack is numbered as the last line of the block before.
+    ahead = carries.select("*", (F.col("block") * block_size - 1).alias("line_no"), F.lit(0).alias("indent"))
+    ordered = staged.unionByName(ahead, allowMissingColumns=True).repartition("sample_id", "block").sortWithinPartitions(
+        "sample_id", "block", "line_no")
     slot_cols = ", ".join(f"indent_{r} string" for r in S.RANKS)
-    resolved = staged.groupBy("sample_id", "block").cogroup(carries.groupBy("sample_id", "block")).applyInPandas(
-        _resolve, f"sample_id string, line_no long, {slot_cols}")
+    resolved = ordered.mapInArrow(_resolve, f"sample_id string, line_no long, {slot_cols}")
     return resolved.select(
         "sample_id", "line_no",
         *[F.coalesce(F.col(f"indent_{r}"), F.lit(S.UNASSIGNED)).alias(f"indent_{r}") for r in S.RANKS],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cladeworks.jobs import extraction as ex
 from cladeworks.operators.indent import indent_lineage
+from cladeworks.operators.scan import in_long_groups
 from cladeworks.plans import extract as E
 from cladeworks.sources import landed as L
 from tests.conftest import T1, report
@@ -60,3 +61,17 @@ def test_block_size_does_not_change_lineage(spark, small_folder):
     cut = indent_lineage(lines, block_size=37)
     assert whole.count() == cut.count()
     assert whole.exceptAll(cut).count() == 0
+
+
+def test_only_long_reports_hand_on_a_stack(spark):
+    rows = [("short", 1, "  a"), ("short", 2, "    b"), ("long", 1, "  c"), ("long", 41, "    d"), (None, 45, "  e")]
+    lines = spark.createDataFrame(rows, "sample_id string, line_no long, raw_name string")
+    block = F.floor(F.col("line_no") / 40)
+    assert {r[0] for r in lines.where(in_long_groups(lines, "sample_id", block)).collect()} == {"long", None}
+    assert lines.where(in_long_groups(lines.where("line_no < 40"), "sample_id", block)).isEmpty()
+
+
+def test_lines_are_scanned_once(spark):
+    # What follows the scan starts from stored lines, not from the text of the reports.
+    plan = ex.lineage_by_indent(spark, _folder(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "clade_reads" not in plan and "landed_at" not in plan
