@@ -4,7 +4,7 @@ A line's parent is the latest earlier line with a smaller indent. Reports are cu
 blocks of consecutive lines. Each block first tells which of its lines are still open at
 its end; these are handed on from block to block, one small row per block; then every
 block finds its parents and adds up its reads from the lines handed to it. A line whose
-subtree spans several blocks gets a part from each.
+subtree spans several blocks gets a part from each. Reports of one block hand nothing on.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cladeworks.operators.indent import BLOCK_LINES, name_indent
+from cladeworks.operators.scan import in_long_groups
 
 _OPEN = pa.list_(pa.struct([("indent", pa.int32()), ("line_no", pa.int64()), ("tax_id", pa.int64())]))
 _OPEN_SQL = "array<struct<indent:int,line_no:bigint,tax_id:bigint>>"
@@ -49,7 +50,8 @@ def _hand_on(blocks: pa.Table) -> pa.Table:
 
 def _add_up(lines: pa.Table, carried: pa.Table) -> pa.Table:
     own = lines.sort_by("line_no").to_pylist()
-    rows = [{**line, "direct_reads": 0} for line in carried.column("open")[0].as_py()] + own
+    handed_on = carried.column("open")[0].as_py() if carried.num_rows else []
+    rows = [{**line, "direct_reads": 0} for line in handed_on] + own
     parents, _ = _parents([r["indent"] for r in rows])
     reads = [r["direct_reads"] for r in rows]
     for place in range(len(rows) - 1, -1, -1):
@@ -72,7 +74,7 @@ def outline(nodes: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """
     lines = nodes.select("sample_id", F.floor(F.col("line_no") / block_lines).cast("bigint").alias("block"), "line_no",
                          name_indent().alias("indent"), "tax_id", "direct_reads")
-    ends = lines.groupBy("sample_id", "block").applyInArrow(
+    ends = lines.where(in_long_groups(lines, "sample_id", F.col("block"))).groupBy("sample_id", "block").applyInArrow(
         _open_at_end, f"sample_id string, block bigint, lowest int, open {_OPEN_SQL}")
     carried = ends.groupBy("sample_id").applyInArrow(_hand_on, f"sample_id string, block bigint, open {_OPEN_SQL}")
     parts = lines.groupBy("sample_id", "block").cogroup(carried.groupBy("sample_id", "block")).applyInArrow(

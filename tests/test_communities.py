@@ -13,6 +13,7 @@ from cladeworks import schema as S
 from cladeworks.jobs import clades, communities, ordination
 from cladeworks.jobs.cohort import clean_label
 from cladeworks.jobs.extraction import extraction
+from cladeworks.operators.outline import outline
 from cladeworks.plans.extract import extract
 from cladeworks.sources import landed as L
 
@@ -177,3 +178,11 @@ def test_a_clade_is_removed(spark, tmp_path):
         assert sorted(r["first"] for r in removed.collect()) == [4, 14]
     text = clades.report_text(kept).where("line_no = 12").first()
     assert text["file_name"] == "s.report" and text["line"] == "  5.13\t2\t2\tS\t6\t  Gamma"
+
+
+def test_reports_of_one_block_hand_nothing_on(spark):
+    nodes = spark.createDataFrame([("a", 1, "root", 1, 2), ("a", 2, "  Alpha", 2, 3), ("b", 1, "root", 1, 4)],
+                                  "sample_id string, line_no long, raw_name string, tax_id long, direct_reads long")
+    found = outline(nodes)
+    assert "LocalRelation <empty>" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("a", 1, None, 5), ("a", 2, 1, 3), ("b", 1, None, 4)]
