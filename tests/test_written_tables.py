@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from cladeworks.jobs import approx, profiles
+from cladeworks.jobs import approx, profiles, reads_files
 from cladeworks.jobs.reads_files import reads_file_to_rank_tables
+from cladeworks.sources.files import read_table_files
 
 READS_FILE = ("s2\ts1\tDomain\tPhylum\tGenus\r\n"
               "5\t\tAlpha\tBeta\tGamma\n"
@@ -54,6 +55,16 @@ def test_tables_of_a_reads_file(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{results}/rejected").collect()] == [("bad.txt", 2, "bad_count")]
 
 
+def test_cells_of_a_prefix_are_brought_together_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "a_reads.txt").write_text(READS_FILE)
+    plans = []
+    number = reads_files.X.number_lines
+    monkeypatch.setattr(reads_files.X, "number_lines", lambda df, *args, **named: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or number(df, *args, **named))
+    assert reads_files.file_rank_tables(read_table_files(spark, str(tmp_path))).count() > 8
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_a_rerun_replaces_tables_and_bundle(spark, built_folder, tmp_path):
     for cutoff in (1, 30, 30):
         profiles.write_rank_tables(spark, built_folder, cutoff=cutoff, results=str(tmp_path))
