@@ -75,3 +75,9 @@ def test_lines_are_scanned_once(spark):
     # What follows the scan starts from stored lines, not from the text of the reports.
     plan = ex.lineage_by_indent(spark, _folder(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "clade_reads" not in plan and "landed_at" not in plan
+
+
+def test_block_size_does_not_change_extraction(spark, built_folder):
+    lines = L.read_report_lines(spark, built_folder)
+    whole, cut = (sorted(map(repr, E.extract(lines, size).routes.collect())) for size in (1000, 3))
+    assert len(whole) > 10 and whole == cut
