@@ -1,57 +1,75 @@
-"""Stored tables updated in place by sample.
-
-A table is a Parquet dataset partitioned by ``bucket = pmod(xxhash64(key), n)``.
-Replacing the rows of some samples rewrites only the buckets that hold them: the
-surviving rows of those buckets plus the new rows are stored beside the
-checkpoints, then written with dynamic partition overwrite. Every rewritten
-bucket gets one marker row without a key, so a bucket that loses its last row is
-overwritten too; readers skip the markers. Other buckets are untouched, and applying
-the same replacement twice gives the same table.
+"""Stored tables whose rows are replaced by key, such as by sample.
+
+Every replacement writes only its own rows, as a new version beside the earlier ones,
+and then lists its keys. The rows of a key are those of the latest version that lists
+it; readers leave out the earlier ones. The cost of a replacement so depends on its own
+size, however large the table has grown. A version counts once its keys are
+listed: one that was not finished is written over by the next, and applying the same
+replacement twice gives the same table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cladeworks.session import stored
-
-BUCKET = "bucket"
+VERSION = "version"
 DEFAULT_BUCKETS = 64
 
 
 @dataclass
 class KeyedStore:
-    """A Parquet table at ``path`` whose rows are replaced per ``key`` value."""
+    """A Parquet table at ``path`` whose rows are replaced per ``key`` value.
+
+    Each replacement is kept in ``buckets`` files at most.
+    """
 
     spark: SparkSession
     path: str
     key: str = "sample_id"
     buckets: int = DEFAULT_BUCKETS
 
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
+    def _versions(self) -> list[int]:
+        """The versions that count, in order; none if there is no table."""
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
+            listed = self.spark.read.parquet(f"{self.path}/keys")
         except AnalysisException:
-            return False
+            return []
+        return sorted(row[0] for row in listed.select(VERSION).distinct().collect())
+
+    def exists(self) -> bool:
+        return bool(self._versions())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col(self.key).isNotNull()).drop(BUCKET)
+        rows = self.spark.read.parquet(f"{self.path}/rows").where(F.col(VERSION).isin(self._versions()))
+        listed = self.spark.read.parquet(f"{self.path}/keys")
+        latest = listed.groupBy(self.key).agg(F.max(VERSION).alias("latest"))
+        # Only keys that were replaced are looked up, not all of them.
+        replaced = listed.join(latest, self.key).where(F.col(VERSION) < F.col("latest")).select(self.key, VERSION)
+        return rows.join(replaced, [self.key, VERSION], "left_anti").drop(VERSION)
 
     def read_as(self, columns: list[str]) -> DataFrame:
         return self.read().select(*columns)
 
+    def _write(self, rows: DataFrame) -> int:
+        version = max(self._versions(), default=0) + 1
+        rows.coalesce(self.buckets).write.mode("overwrite").parquet(f"{self.path}/rows/{VERSION}={version}")
+        return version
+
+    def _list(self, keys: DataFrame, version: int, mode: str) -> None:
+        listed = keys.select(self.key).distinct().withColumn(VERSION, F.lit(version))
+        listed.coalesce(1).write.mode(mode).parquet(f"{self.path}/keys")
+
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table (replacing any earlier table)."""
-        (rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
+        version = self._write(rows)
+        written = self.spark.read.parquet(f"{self.path}/rows/{VERSION}={version}")
+        # A key that is null stands for the table itself, so that one without rows exists too.
+        self._list(written.select(self.key).unionByName(written.sparkSession.range(1).select(
+            F.lit(None).cast("string").alias(self.key))), version, "overwrite")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the ``key`` values in ``keys`` by ``rows``.
@@ -59,18 +77,4 @@ class KeyedStore:
         ``keys`` lists every key being replaced (also those that now have no
         rows); ``rows`` holds the new rows of those keys.
         """
-        if not self.exists():
-            self.create(rows)
-            return
-        touched = keys.select(self.key).distinct().withColumn(BUCKET, self._bucket(F.col(self.key)))
-        buckets = touched.select(BUCKET).distinct()
-        current = self.spark.read.parquet(self.path)
-        kept = (
-            current.where(F.col(self.key).isNotNull()).join(buckets, BUCKET, "left_semi")
-            .join(touched.select(self.key), self.key, "left_anti")
-            .select(*current.columns)
-        )
-        fresh = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
-        merged = stored(kept.unionByName(fresh.select(*kept.columns)).unionByName(buckets, allowMissingColumns=True))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._list(keys, self._write(rows), "append")

@@ -28,7 +28,7 @@ from cladeworks import schema as S
 from cladeworks.plans.extract import ABUNDANCE_COLUMNS, SUMMARY_COLUMNS, extract
 from cladeworks.plans.profile import READS_COLUMNS, profile_taxonomy
 from cladeworks.plans.store import KeyedStore
-from cladeworks.session import checkpoint_root
+from cladeworks.session import checkpoint_root, stored
 from cladeworks.sources.landed import is_report_file, report_sample_id
 
 LANDED_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp_ntz"
@@ -127,7 +127,7 @@ class ReportIngest:
         staged = self._latest_pending(epoch_id)
         if staged is not None:
             rows = rows.unionByName(staged)
-        rows = rows.checkpoint(eager=True)
+        rows = stored(rows)
         newest = rows.agg(F.max("landed_at").cast("string")).first()[0]
         if newest is None:
             return

@@ -30,3 +30,21 @@ def test_bundles_can_be_written(spark, built_folder, tmp_path):
         result = job(spark, built_folder)
         result.write.parquet(str(tmp_path / name))
         assert spark.read.parquet(str(tmp_path / name)).count() == result.count() > 0
+
+
+def test_a_replacement_writes_only_its_own_rows(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "store"))
+    rows = spark.range(20_000).select(F.concat(F.lit("s"), F.col("id") % 100).alias("sample_id"), F.xxhash64("id").alias("n"))
+    store.create(rows)
+
+    def size() -> int:
+        return sum(file.stat().st_size for file in (tmp_path / "store").rglob("*.parquet"))
+
+    before, kept = size(), {file: file.stat().st_mtime_ns for file in (tmp_path / "store" / "rows").rglob("*.parquet")}
+    one = spark.createDataFrame([("s7", 1)], "sample_id string, n bigint")
+    for _ in range(2):
+        store.replace(one, one)
+    assert size() - before < before / 10
+    assert all(file.stat().st_mtime_ns == time for file, time in kept.items())
+    assert [r["n"] for r in store.read().where("sample_id = 's7'").collect()] == [1]
+    assert store.read().count() == 20_000 - 200 + 1
