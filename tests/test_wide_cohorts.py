@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from cladeworks import schema as S
 from cladeworks.jobs import cohort, comparison, ordination
 from cladeworks.jobs import profiles as rank_jobs
 from cladeworks.jobs.extraction import extraction
@@ -91,6 +92,19 @@ def test_reports_are_extracted_once(spark, built_folder, job):
     assert "clade_reads" not in plan_of(job(spark, built_folder))
 
 
+def executed_plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_exchanged_once_for_all_ranks(spark):
+    rows = spark.createDataFrame([("s1", *"ABCDEFG", 3), ("s1", *"ABCDEFH", 1), ("s2", *"ABCDEFG", 0)],
+                                 ["sample_id", *S.RANKS, "reads"])
+    found = profile.profile_taxonomy(rows)
+    assert executed_plan_of(found.rolled).count("Exchange ") == 1
+    assert {(r["sample_id"], r["Species"], r["pct"]) for r in found.reads.where("rank = 'Species'").collect()} == {
+        ("s1", "G", 75.0), ("s1", "H", 25.0), ("s2", "G", 0.0)}
+
+
 def test_a_rank_table_needs_no_other_rank(spark, built_folder, monkeypatch):
     summed = []
     rollup = profile.rank_rollup
