@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cladeworks import schema as S
 from cladeworks.operators import rollup as R
-from cladeworks.session import new_run_dir
+from cladeworks.session import new_run_dir, stored
 from cladeworks.sources import landed as L
 from cladeworks.sources import matrix as M
 
@@ -43,9 +43,10 @@ def matrix_profile(long_rows: DataFrame, cutoff: int = S.DEFAULT_CUTOFF):
     within the file.
     """
     rolled = R.rank_rollup(long_rows, S.RANKS, by=MATRIX_KEYS, rank_mask="rank_mask")
-    with_totals = R.with_pct(rolled, R.sample_totals(long_rows, MATRIX_KEYS), MATRIX_KEYS)
+    # Kept once, as all three tables are made from these rows.
+    with_totals = stored(R.with_pct(rolled, R.sample_totals(long_rows, MATRIX_KEYS), MATRIX_KEYS))
     reads = with_totals.select("file_name", "rank", *S.RANKS, "sample_id", "reads", "pct")
-    species = R.species_family(rolled, MATRIX_KEYS).select("file_name", "rank", *S.RANKS, "sample_id", "n_species")
+    species = R.species_family(with_totals, MATRIX_KEYS).select("file_name", "rank", *S.RANKS, "sample_id", "n_species")
     cutoff_rows = R.cutoff_rows(with_totals.drop("pct"), cutoff, by=MATRIX_KEYS, by_taxon=["file_name"])
     return reads, species, cutoff_rows
 
@@ -54,7 +55,7 @@ def profile_from_matrix(spark: SparkSession, folder: str, cutoff: int = S.DEFAUL
     """Rank reads and percentages per file from landed matrices; species counts and
     cutoff tables are written beside them."""
     out = new_run_dir(spark, "profile_from_matrix")
-    long_rows = M.read_abundance_tables(_lines(spark, folder)).checkpoint(eager=True)
+    long_rows = stored(M.read_abundance_tables(_lines(spark, folder)))
     reads, species, cutoff_rows = matrix_profile(long_rows, cutoff)
     reads.write.mode("overwrite").partitionBy("rank").parquet(f"{out}/reads")
     species.write.mode("overwrite").partitionBy("rank").parquet(f"{out}/species")

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from cladeworks import schema as S
-from cladeworks.jobs import cohort, comparison, ordination
+from cladeworks.jobs import cohort, comparison, matrices, ordination
 from cladeworks.jobs import profiles as rank_jobs
 from cladeworks.jobs.extraction import extraction
 from cladeworks.operators import pairs
 from cladeworks.plans import export, profile
 from cladeworks.sources.files import read_text_table
+from cladeworks.sources.landed import read_matrix_lines
 from cladeworks.sources.matrix import read_abundance_tables
 
 
@@ -105,6 +106,13 @@ def test_rows_are_exchanged_once_for_all_ranks(spark):
         ("s1", "G", 75.0), ("s1", "H", 25.0), ("s2", "G", 0.0)}
 
 
+def test_cells_of_tables_are_summed_once_for_all_families(spark, built_folder):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    cells = read_abundance_tables(read_matrix_lines(spark, built_folder))
+    for family in matrices.matrix_profile(cells):
+        assert "Generate" not in plan_of(family)
+
+
 def test_a_rank_table_needs_no_other_rank(spark, built_folder, monkeypatch):
     summed = []
     rollup = profile.rank_rollup
