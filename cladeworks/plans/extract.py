@@ -35,6 +35,9 @@ ROUTE_SUMMARY = "summary"
 ROUTE_NONE = "none"
 ROUTE_FAULT = "fault"
 
+# A faulty line and its reason as one number, so that the first of them is found by comparing numbers.
+REASONS = (S.BAD_SHORT_LINE, S.BAD_COUNT, S.BAD_UNRANKED_FIRST)
+
 ABUNDANCE_COLUMNS = ["sample_id", *S.RANKS, "reads"]
 SUMMARY_COLUMNS = ["sample_id", "line_no", "Label", "Name", "reads"]
 MALFORMED_COLUMNS = ["file_name", "sample_id", "line_no", "reason"]
@@ -142,10 +145,11 @@ def scan_report_lines(current: DataFrame, block_size: int = DEFAULT_BLOCK_LINES)
 def route_lines(scanned: DataFrame) -> DataFrame:
     """Aggregate all routed lines at once.
 
-    Group keys: ``sample_id, route``, the credited lineage (taxon lines) and the
-    summary line a line adds to (summary and unranked lines). Values: summed reads
-    and first line, main lines per lineage; summary groups also carry the summary
-    line's label, name and clade reads and the unranked lines added to it.
+    Group keys: ``sample_id, route``, the credited lineage (taxon lines), the
+    summary line a line adds to (summary and unranked lines) and the label and name of a
+    summary line, which so is a group apart from the unranked lines added to it. Values:
+    summed reads and first line, main lines per lineage, unranked lines. All values are
+    numbers, so that lines are added up as they come, without sorting them by lineage.
     """
     taxon = F.col("route") == ROUTE_TAXON
     summary = F.col("route") == ROUTE_SUMMARY
@@ -157,24 +161,21 @@ def route_lines(scanned: DataFrame) -> DataFrame:
         .when(summary & is_summary_line, F.col("clade_reads"))
         .when(summary, F.col("direct_reads"))
     )
+    place = F.array_position(F.array(*map(F.lit, REASONS)), F.col("reason")) - 1
     return (
         scanned.select(
-            "sample_id", "route", *keys, target.alias("summary_line"), value.alias("value"),
-            "line_no", "kind", F.when(F.col("route") == ROUTE_FAULT, F.col("reason")).alias("reason"),
-            F.when(is_summary_line, F.col("code")).alias("label"),
-            F.when(is_summary_line, F.col("raw_name")).alias("summary_name"),
+            "sample_id", "route", *keys, target.alias("summary_line"), value.alias("value"), "line_no", "kind",
+            F.when(F.col("route") == ROUTE_FAULT, F.col("line_no") * len(REASONS) + place).alias("fault"),
+            F.when(summary & is_summary_line, F.col("code")).alias("label"),
+            F.when(summary & is_summary_line, F.col("raw_name")).alias("summary_name"),
         )
-        .groupBy("sample_id", "route", *S.RANKS, "summary_line")
+        .groupBy("sample_id", "route", *S.RANKS, "summary_line", "label", "summary_name")
         .agg(
             F.sum("value").alias("reads"),
             F.min("line_no").alias("first_line"),
-            F.max("label").alias("label"),
-            F.max("summary_name").alias("summary_name"),
-            F.sum(F.when(F.col("label").isNotNull(), F.col("value"))).alias("clade_reads"),
             F.count(F.when(F.col("kind") == S.KIND_MAIN, 1)).alias("n_main"),
             F.count(F.when(F.col("kind") == S.KIND_UNRANKED, 1)).alias("n_unranked"),
-            F.sum(F.when(F.col("kind") == S.KIND_UNRANKED, F.col("value"))).alias("unranked_reads"),
-            F.min_by("reason", "line_no").alias("reason"),
+            F.min("fault").alias("fault"),
         )
     )
 
@@ -190,7 +191,8 @@ class Extraction:
     def faults(self) -> DataFrame:
         """``sample_id, bad_line, reason``: first faulty line of each malformed report."""
         return self.routes.where(F.col("route") == ROUTE_FAULT).select(
-            "sample_id", F.col("first_line").alias("bad_line"), "reason")
+            "sample_id", F.col("first_line").alias("bad_line"),
+            F.get(F.array(*map(F.lit, REASONS)), F.pmod("fault", F.lit(len(REASONS))).cast("int")).alias("reason"))
 
     @property
     def malformed(self) -> DataFrame:
@@ -222,16 +224,8 @@ class Extraction:
     def summary(self) -> DataFrame:
         """Classification summary: each U, R, R1 line with clade reads plus the
         direct reads of the unranked lines that follow it."""
-        rows = self.routes.where(
-            (F.col("route") == ROUTE_SUMMARY) & F.col("label").isNotNull()
-        ).select(
-            "sample_id",
-            F.col("summary_line").alias("line_no"),
-            F.col("label").alias("Label"),
-            F.col("summary_name").alias("Name"),
-            F.col("reads").cast("bigint").alias("reads"),
-        )
-        return self._well_formed(rows)
+        return self.summary_lines.select(
+            "sample_id", "line_no", "Label", "Name", (F.col("clade_reads") + F.col("unranked_reads")).alias("reads"))
 
     def checkpointed(self) -> "Extraction":
         """The same extraction with the routed aggregate stored beside the
@@ -242,17 +236,16 @@ class Extraction:
     def summary_lines(self) -> DataFrame:
         """Summary rows with the clade reads as written and what unranked lines add:
         ``sample_id, line_no, Label, Name, clade_reads, n_unranked, unranked_reads``."""
-        rows = self.routes.where(
-            (F.col("route") == ROUTE_SUMMARY) & F.col("label").isNotNull()
-        ).select(
-            "sample_id",
-            F.col("summary_line").alias("line_no"),
-            F.col("label").alias("Label"),
-            F.col("summary_name").alias("Name"),
-            F.col("clade_reads").cast("bigint").alias("clade_reads"),
-            F.col("n_unranked").cast("bigint").alias("n_unranked"),
-            F.coalesce(F.col("unranked_reads"), F.lit(0)).cast("bigint").alias("unranked_reads"),
-        )
+        # A report has few of these rows: a summary line, and all unranked lines that add to it.
+        stated = F.col("label").isNotNull()
+        rows = self.routes.where(F.col("route") == ROUTE_SUMMARY).groupBy(
+            "sample_id", F.col("summary_line").alias("line_no")).agg(
+            F.max("label").alias("Label"),
+            F.max("summary_name").alias("Name"),
+            F.sum(F.when(stated, F.col("reads"))).cast("bigint").alias("clade_reads"),
+            F.sum("n_unranked").cast("bigint").alias("n_unranked"),
+            F.coalesce(F.sum(F.when(~stated, F.col("reads"))), F.lit(0)).cast("bigint").alias("unranked_reads"),
+        ).where(F.col("Label").isNotNull())
         return self._well_formed(rows)
 
     @property

@@ -113,6 +113,10 @@ def test_cells_of_tables_are_summed_once_for_all_families(spark, built_folder):
         assert "Generate" not in plan_of(family)
 
 
+def test_report_lines_are_summed_without_sorting_them_by_lineage(spark, built_folder):
+    assert "SortAggregate" not in executed_plan_of(extraction(spark, built_folder).routes)
+
+
 def test_a_rank_table_needs_no_other_rank(spark, built_folder, monkeypatch):
     summed = []
     rollup = profile.rank_rollup
